@@ -64,7 +64,7 @@ def null_profile(df: DataFrame, threshold_pct: float = 10.0) -> DataFrame:
         .select(
             "__c.column_name",
             F.col("__c.null_count").cast("bigint").alias("null_count"),
-            (F.lit(100.0) * F.col("__c.null_count") / F.col("__rows")).alias("null_pct"),
+            F.try_divide(F.lit(100.0) * F.col("__c.null_count"), F.col("__rows")).alias("null_pct"),
         )
         .where(F.col("null_pct") > F.lit(float(threshold_pct)))
     )

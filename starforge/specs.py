@@ -26,8 +26,20 @@ class TableSpec:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "long": T.LongType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(),
+    "date": T.DateType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable struct from ``"name type, name type, ..."`` with the simple types above."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Staging table of the activity log, in the log's field order.
