@@ -47,13 +47,15 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-CSV_READ_OPTIONS = {
+# Options to read back a file written by write_csv_quoted with every value intact:
+# no field is taken for NULL, so a quoted empty field stays an empty string.
+CSV_READ_BACK_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "nullValue": "\u0000",
 }
 
 
