@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.functions.text import split_names
 from starforge.functions.time import calendar_parts, text_to_utc_timestamp
@@ -23,6 +24,20 @@ WIDE_COLUMNS = [
 ]
 
 
+WIDE_SCHEMA = T.StructType([T.StructField(name, kind, True) for name, kind in [
+    ("player_id", T.LongType()), ("game_id", T.LongType()), ("name", T.StringType()),
+    ("first_name", T.StringType()), ("last_name", T.StringType()), ("date_of_birth", T.StringType()),
+    ("country_of_birth", T.StringType()), ("country_of_citizenship", T.StringType()),
+    ("height_in_cm", T.LongType()), ("foot", T.StringType()), ("position", T.StringType()),
+    ("sub_position", T.StringType()), ("appearance_id", T.StringType()), ("player_club_id", T.LongType()),
+    ("date", T.StringType()), ("competition_id", T.StringType()), ("yellow_cards", T.LongType()),
+    ("red_cards", T.LongType()), ("goals", T.LongType()), ("assists", T.LongType()),
+    ("minutes_played", T.LongType()), ("game_event_id", T.StringType()), ("minute", T.LongType()),
+    ("type", T.StringType()), ("club_id", T.LongType()), ("description", T.StringType()),
+    ("player_in_id", T.LongType()),
+]])
+
+
 def player_appearance_wide(players: DataFrame, appearances: DataFrame, game_events: DataFrame) -> DataFrame:
     """Players left-joined to appearances, then to the events of each appearance."""
     return join_left_chain(players, appearances, game_events).select(*WIDE_COLUMNS)

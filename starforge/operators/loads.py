@@ -19,17 +19,17 @@ from starforge.specs import TableSpec
 
 def create_table(spark: SparkSession, spec: TableSpec, location: str, database: str | None = None,
                  drop: bool = False) -> str:
-    """Create the spec's table at ``location`` if it does not exist; drop it first when asked."""
+    """Create the spec's table at ``location`` if it does not exist; drop it first when asked.
+
+    The table is unpartitioned so that positional inserts keep the declared
+    column order.
+    """
     name = f"{database}.{spec.name}" if database else spec.name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     if drop:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    partition = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by and all(
-        p in spec.schema.fieldNames() for p in spec.partition_by) else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet{partition} LOCATION '{location}'"
-    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION '{location}'")
     return name
 
 
