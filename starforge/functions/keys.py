@@ -22,6 +22,7 @@ def sequence_key(
     bucket: Column,
     name: str = "id",
     start: int = 0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Number the rows ``start, start + 1, ...`` in the total order ``order_by``.
 
@@ -34,17 +35,23 @@ def sequence_key(
     when small, shuffled otherwise). The numbering is the same under any
     partitioning and on recomputation, because ties on ``order_by`` are
     required to be otherwise equal rows.
+
+    With ``weight`` each row reserves that many consecutive numbers and gets
+    the first one, so a row standing for several output rows can be numbered
+    before it is expanded.
     """
-    keyed = df.withColumn("__bucket", bucket)
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    size = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    keyed = df.withColumn("__bucket", bucket).withColumn("__size", size)
+    counts = keyed.groupBy("__bucket").agg(F.sum("__size").alias("__n"))
     running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "__bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset")
     )
-    within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    numbered = keyed.withColumn("__pos", F.row_number().over(within))
+    within = (Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = keyed.withColumn("__pos", F.sum("__size").over(within) - F.col("__size"))
     return (
         numbered.join(offsets, "__bucket")
-        .withColumn(name, (F.col("__offset") + F.col("__pos") - 1 + F.lit(start)).cast("long"))
-        .drop("__bucket", "__pos", "__offset")
+        .withColumn(name, (F.col("__offset") + F.col("__pos") + F.lit(start)).cast("long"))
+        .drop("__bucket", "__pos", "__offset", "__size")
     )

@@ -12,7 +12,7 @@ the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.keys import hash_key, sequence_key
@@ -159,8 +159,9 @@ DIM_TIME_SECONDS_SQL = _TIME_PARTS_SQL.format(
 DIM_TIME_MONDAY_SQL = _TIME_PARTS_SQL.format(start="make_timestamp(ts * 1000)", weekday="isodow(start_time) - 1")
 
 
-def _fact_columns(df: DataFrame, start) -> DataFrame:
+def _fact_columns(df: DataFrame, start, *extra: str) -> DataFrame:
     return df.select(
+        *extra,
         start.alias("start_time"),
         F.col("userId").cast("int").alias("user_id"),
         "level",
@@ -224,11 +225,33 @@ JOIN song_data s ON p.song = s.title AND p.artist = s.artist_name AND p.length =
 
 def fact_songplays_lake(log: DataFrame, song_raw: DataFrame) -> DataFrame:
     """Lake fact: plays joined to song records on artist name alone (a play repeats per
-    record of its artist); millisecond start time; dense key; year and month columns."""
-    joined = join_on_artist(plays(log), song_raw)
-    rows = _fact_columns(joined, epoch_to_timestamp("ts", "ms"))
-    numbered = _numbered(rows, ["ts", "sessionId", "itemInSession", "song_id", "artist_id"])
-    return numbered.select(
+    record of its artist); millisecond start time; dense key; year and month columns.
+
+    The join multiplies rows by the artist's catalogue size, so the numbering
+    is done before the expansion, on narrow play rows: copies of one play are
+    collapsed with their multiplicity, each play reserves ``copies x songs``
+    consecutive ids, and every expanded row's id follows from its song's rank
+    within the artist and its copy number. Only play rows are sorted; the
+    expanded rows are produced by a join and a small explode.
+    """
+    songs = song_raw.select(F.col("artist_name").alias("__artist"), "song_id", "artist_id")
+    ranked = songs.withColumn(
+        "__rank", F.row_number().over(Window.partitionBy("__artist").orderBy("song_id", "artist_id")) - 1)
+    per_artist = songs.groupBy("__artist").agg(F.count(F.lit(1)).alias("__songs"))
+    copies = (plays(log).groupBy("sessionId", "itemInSession").agg(
+        F.count(F.lit(1)).alias("__copies"),
+        F.max(F.struct("ts", "userId", "level", "location", "userAgent", "artist")).alias("__p"))
+        .select("sessionId", "itemInSession", "__copies", "__p.*"))
+    weighted = (copies.join(per_artist, copies["artist"] == per_artist["__artist"])
+                .withColumn("__ids", F.col("__copies") * F.col("__songs")).drop("__artist"))
+    numbered = sequence_key(weighted, ["ts", "sessionId", "itemInSession"],
+                            F.floor(F.col("ts") / F.lit(HOUR_MS)), name="__first", weight="__ids")
+    expanded = (numbered.join(ranked, numbered["artist"] == ranked["__artist"])
+                .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1))))
+    with_id = expanded.withColumn(
+        "songplay_id", (F.col("__first") + F.col("__rank") * F.col("__copies") + F.col("__copy")).cast("long"))
+    rows = _fact_columns(with_id, epoch_to_timestamp("ts", "ms"), "songplay_id")
+    return rows.select(
         *FACT_COLUMNS,
         F.year("start_time").cast("int").alias("year"),
         F.month("start_time").cast("int").alias("month"),
