@@ -68,7 +68,7 @@ def _keyed_merge(path: str, key: list[str], order_by: list[str], schema: str):
 
 
 def plays_per_hour(spark: SparkSession, log_dir: str, out: str, checkpoint: str,
-                   lateness: str = "4 days") -> None:
+                   lateness: str = "7 days") -> None:
     """Play events per event-time hour, tolerant of rows up to ``lateness`` late.
 
     Copies of an event are dropped by a watermarked streaming deduplication
