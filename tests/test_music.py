@@ -23,6 +23,7 @@ CASES = [
     (plans.fact_songplays_row_loader, music.FACT_SONGPLAYS_ROW_LOADER_SQL),
     (plans.play_time_strings, music.PLAY_TIME_STRINGS_SQL),
     (plans.preview_songplays, plans.PREVIEW_SONGPLAYS_SQL),
+    (plans.artist_location_conflicts, music.ARTIST_LOCATION_CONFLICTS_SQL),
 ]
 
 
