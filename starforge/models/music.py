@@ -21,7 +21,6 @@ from starforge.operators.matching import (
     join_exact_song,
     join_left_rounded,
     join_lookup_first,
-    join_on_artist,
 )
 from starforge.operators.transforms import filter_equals
 

@@ -26,8 +26,8 @@ from starforge.session import configure
 from starforge.sources.csv_files import scan_csv_inferred, union_csv_files
 from starforge.sources.json_files import scan_json_tree, stage_json_by_name, stage_json_by_paths
 from starforge.specs import (
-    SESSION_EXTRACT_COLUMNS, ARTISTS, EVENT_CSV_SCHEMA, LOG_JSON_PATHS, LOG_RECORD_SCHEMA, SONG_RECORD_SCHEMA, SONGPLAYS,
-    SONGPLAYS_HASHED, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec,
+    ARTISTS, EVENT_CSV_SCHEMA, LOG_JSON_PATHS, LOG_RECORD_SCHEMA, SESSION_EXTRACT_COLUMNS, SONG_RECORD_SCHEMA,
+    SONGPLAYS, SONGPLAYS_HASHED, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec,
 )
 
 log = logging.getLogger(__name__)
