@@ -7,8 +7,9 @@ in different languages. The label probabilities of all words, summed, decide the
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -20,11 +21,11 @@ from starforge.llm.crf import fit, forward_backward
 from starforge.llm.text import WHITESPACE, mix, small_batches, text_bytes, word_hashes
 
 #: Texts to learn from, about, and the words taken from each.
-SAMPLE = 2000
-STRETCH = 100
-STEPS = 60
+SAMPLE = 1000
+STRETCH = 60
+STEPS = 30
 
-BUCKETS = 1 << 17
+BUCKETS = 1 << 16
 #: Words of a chain; longer texts are labelled in spans of this length.
 SPAN = 2048
 BATCH = 1 << 22
@@ -36,9 +37,15 @@ UNKNOWN = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    languages: tuple[str, ...]
-    weights: np.ndarray
-    transitions: np.ndarray
+    """Models are equal if their weights have the same digest."""
+
+    languages: tuple[str, ...] = field(compare=False)
+    weights: np.ndarray = field(compare=False)
+    transitions: np.ndarray = field(compare=False)
+    digest: str = field(init=False)
+
+    def __post_init__(self):
+        object.__setattr__(self, "digest", hashlib.sha256(self.weights.tobytes() + self.transitions.tobytes()).hexdigest())
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +78,10 @@ class WordScores(dict):
         self.table = np.zeros((1, len(model.languages)), np.float32)
         self.new: list[str] = []
 
+    def forget(self) -> None:
+        self.clear()
+        self.table = self.table[:1]
+
     def __missing__(self, run: str) -> int:
         word = "".join(filter(str.isalpha, run))
         if word:
@@ -91,8 +102,8 @@ class WordScores(dict):
 
 
 @lru_cache(maxsize=1)
-def word_scores(model_id: int, model) -> WordScores:
-    return WordScores(model.value)
+def word_scores(model: LanguageModel) -> WordScores:
+    return WordScores(model)
 
 
 def fit_language(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -141,14 +152,13 @@ def detect_language(docs: DataFrame, model: LanguageModel, column: str = "text")
     score 0. Other columns of `docs` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    model_id = id(shared)
 
     def detected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_scores(model_id, shared)
+        words = word_scores(shared.value)
         names = np.array([*words.model.languages, UNKNOWN])
         for batch in small_batches(batches, size=BATCH):
             if len(words) > CACHED:
-                words = WordScores(words.model)
+                words.forget()
             rows = [words.of(text or "") for text in batch.column("text").to_pylist()]
             sizes = np.array([len(r) for r in rows])
             firsts, flat = np.concatenate([[0], np.cumsum(sizes)]), np.concatenate(rows)

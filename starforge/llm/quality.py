@@ -18,8 +18,8 @@ from starforge.llm.crf import fit, forward_backward
 from starforge.llm.text import WHITESPACE, small_batches, text_bytes, word_spans
 
 #: Labelled documents to learn from, about; more do not change the model.
-SAMPLE = 4000
-STEPS = 150
+SAMPLE = 2500
+STEPS = 100
 
 #: Bytes counted in a line, as shares of its length.
 CLASSES = (
