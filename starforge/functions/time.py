@@ -86,15 +86,15 @@ def calendar_parts(ts, weekday: str = "sun1") -> list[Column]:
 def text_to_utc_timestamp(c) -> Column:
     """Read a date or date-time text once as an instant; return it as UTC ``timestamp_ntz``.
 
-    ``YYYY-MM-DD`` is midnight UTC. A text with a time and an offset
-    (``2021-03-14T20:45:00+01:00``) is shifted to UTC. Texts of another shape
-    give NULL. The session zone plays no part.
+    ``YYYY-MM-DD`` is midnight UTC. A text with a time and an offset is shifted to UTC; a
+    space may stand for the ``T``, seconds may have a fraction, and the offset may be
+    ``+01:00``, ``+0100``, ``+01`` or ``Z``. Texts of another shape give NULL. The
+    session zone plays no part.
     """
     text = _col(c)
     date_only = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    with_offset = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2}|Z)$")
-    offset_micros = F.unix_micros(F.to_timestamp(text, "yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return (
-        F.when(date_only, F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd")))
-        .when(with_offset, epoch_to_timestamp(offset_micros, "us"))
-    )
+    with_offset = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}(:?\d{2})?|Z)$")
+    spelled = F.regexp_replace(F.regexp_replace(text, r"([+-]\d{2})$", "$1:00"), r"(:\d{2}(?:\.\d+)?[+-]\d{2})(\d{2})$", "$1:$2")
+    plain = F.when(date_only, text)
+    shifted = F.when(with_offset, spelled).try_cast("timestamp")
+    return F.coalesce(plain.try_cast("timestamp_ntz"), epoch_to_timestamp(F.unix_micros(shifted), "us"))

@@ -314,15 +314,15 @@ FROM (SELECT DISTINCT ts FROM log_data WHERE page = 'NextSong')
 
 
 def artist_location_conflicts(song_raw: DataFrame) -> DataFrame:
-    """Artists recorded with more than one spelling of their location.
+    """Artists recorded with more than one spelling of their location, blank ones aside.
 
     Each such artist gives two or more rows in the artist dimension; this
     report lists the spellings (sorted), how many there are and how many
-    distinct songs the artist has, so the catalogue can be cleaned at the
+    distinct songs carry one, so the catalogue can be cleaned at the
     source. Spellings per artist are few, so collecting them per group is
     bounded.
     """
-    return (song_raw.groupBy("artist_id").agg(
+    return (song_raw.where(F.trim("artist_location") != "").groupBy("artist_id").agg(
         F.max("artist_name").alias("name"),
         F.array_sort(F.collect_set("artist_location")).alias("locations"),
         F.count_distinct("artist_location").alias("location_count"),
@@ -333,5 +333,5 @@ def artist_location_conflicts(song_raw: DataFrame) -> DataFrame:
 ARTIST_LOCATION_CONFLICTS_SQL = """
 SELECT artist_id, max(artist_name) AS name, list_sort(list_distinct(list(artist_location))) AS locations,
        count(DISTINCT artist_location) AS location_count, count(DISTINCT song_id) AS songs
-FROM song_data GROUP BY artist_id HAVING count(DISTINCT artist_location) > 1
+FROM song_data WHERE trim(artist_location) != '' GROUP BY artist_id HAVING count(DISTINCT artist_location) > 1
 """

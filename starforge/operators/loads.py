@@ -1,10 +1,9 @@
 """Load modes: append, truncate-and-insert, upsert (last wins) and insert-if-absent.
 
 Tables live in the session catalog as Parquet tables at explicit locations.
-Merges are computed as DataFrames first; :func:`replace_with` then makes the
-merged rows durable in the checkpoint folder before it overwrites the target,
-so a table is replaced only by a complete result and never while it is still
-being read.
+Merged tables are kept in versions: :func:`replace_with` writes every merge to a
+new folder, which counts only once its write has been committed, so an
+interrupted merge leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.specs import TableSpec
 
@@ -26,7 +26,8 @@ def create_table(spark: SparkSession, spec: TableSpec, location: str, database:
     """
     name = f"{database}.{spec.name}" if database else spec.name
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        parent = location.rstrip("/").rsplit("/", 1)[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{parent}/_database'")
     if drop:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION '{location}'")
@@ -92,17 +93,33 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: Sequence[str],
     return target.unionByName(unseen)
 
 
-def replace_with(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` with ``df`` once ``df`` is complete.
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """Number of each version folder under ``path`` and whether its write was committed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    folders = [f.getPath() for f in files.listStatus(root) if f.getPath().getName().startswith("version-")]
+    return sorted((int(f.getName().removeprefix("version-")), files.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+                  for f in folders)
 
-    ``df`` may read ``path`` itself (a merge). It is first checkpointed to the
-    shared checkpoint folder, which cuts the lineage back to ``path`` and
-    materialises every merged row; only then is ``path`` overwritten. Returns
-    the table as read back.
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The latest complete version of the table at ``path``; no rows if none was ever completed."""
+    complete = [number for number, committed in _versions(spark, path) if committed]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version-{complete[-1]}")
+
+
+def replace_with(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the next version of the table at ``path`` and return it as read back.
+
+    ``df`` may read the current version (a merge). Earlier versions stay until the
+    owner of the table removes them, so readers of one are not disturbed.
     """
-    complete = df.checkpoint(eager=True)
-    writer = complete.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    spark = df.sparkSession
+    number = max([number for number, _ in _versions(spark, path)], default=-1) + 1
+    df.write.parquet(f"{path}/version-{number}")
+    return spark.read.schema(df.schema).parquet(f"{path}/version-{number}").select(*df.columns)

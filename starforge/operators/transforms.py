@@ -28,25 +28,28 @@ def filter_nonblank(df: DataFrame, column: str, keep: Sequence[str]) -> DataFram
     return df.where(F.col(column) != F.lit("")).select(*keep)
 
 
-def _numeric_from_text(c: Column, target: T.DataType) -> Column:
-    """Text to a numeric type; an empty field is NULL and an unparseable one fails.
+def _parsed(c: Column, target: T.DataType) -> Column:
+    """Text as another type; an empty field is NULL and one that does not fit fails, whatever the session's ANSI setting.
 
     Integral targets also accept decimal and scientific notation such as
-    ``1.73287E+12`` by going through an exact decimal.
+    ``1.73287E+12``, as long as it names a whole number.
     """
-    value = F.nullif(c, F.lit(""))
-    if isinstance(target, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.coalesce(value.try_cast(target), value.cast(T.DecimalType(38, 6)).cast(target))
-    return value.cast(target)
+    text = F.nullif(c, F.lit(""))
+    value = text.try_cast(target)
+    if isinstance(target, T.IntegralType):
+        exact = text.try_cast(T.DecimalType(38, 12))
+        value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast(target)))
+        value = F.when(exact == F.floor(exact), value)
+    misfit = F.raise_error(F.concat(F.lit(f"not a value of type {target.simpleString()}: "), text)).cast(target)
+    return F.when(text.isNull(), F.lit(None)).when(value.isNotNull(), value).otherwise(misfit)
 
 
 def cast_to_schema(df: DataFrame, schema: T.StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Give ``df`` the declared ``schema``: select, rename and cast, in schema order.
 
     ``renames`` maps a target name to its source column when they differ.
-    Text converted to a number treats an empty field as NULL; any other value
-    that does not parse raises an error (ANSI casts), so no value is lost
-    silently.
+    Text converted to another type treats an empty field as NULL; any other value
+    that does not fit raises an error, so no value is lost silently.
     """
     renames = dict(renames or {})
     sources = {f.name: f.dataType for f in df.schema.fields}
@@ -55,7 +58,7 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, renames: Mapping[str, st
         source = renames.get(field.name, field.name)
         c = F.col(source)
         if isinstance(sources.get(source), T.StringType) and not isinstance(field.dataType, T.StringType):
-            c = _numeric_from_text(c, field.dataType)
+            c = _parsed(c, field.dataType)
         elif sources.get(source) != field.dataType:
             c = c.cast(field.dataType)
         columns.append(c.alias(field.name))

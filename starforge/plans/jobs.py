@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +24,7 @@ from starforge.operators.matching import join_lookup_first
 from starforge.plans.loads import SCHEDULED_LOAD_CHECKS, merge_users
 from starforge.session import configure
 from starforge.sources.csv_files import scan_csv_inferred, union_csv_files
-from starforge.sources.json_files import scan_json_tree, stage_json_by_name, stage_json_by_paths
+from starforge.sources.json_files import render_run_path, scan_json_tree, stage_json_by_name, stage_json_by_paths
 from starforge.specs import (
     ARTISTS, EVENT_CSV_SCHEMA, LOG_JSON_PATHS, LOG_RECORD_SCHEMA, SESSION_EXTRACT_COLUMNS, SONG_RECORD_SCHEMA,
     SONGPLAYS, SONGPLAYS_HASHED, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec,
@@ -64,7 +64,7 @@ def run_lake(spark: SparkSession, song_path: str, log_path: str, out: str) -> Da
             sinks.write_parquet_partitioned(df, path, by)
         else:
             sinks.write_parquet(df, path)
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
     return quality.gate(_count_report(spark, written), "lake load")
 
 
@@ -80,7 +80,8 @@ def staged_as_log(staging_events: DataFrame) -> DataFrame:
 
 
 def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location: str, database: str,
-                  preset: str = "scheduled") -> DataFrame:
+                  preset: str = "scheduled", run_date: date | None = None,
+                  checks: Sequence[tuple[str, str, int | None]] = SCHEDULED_LOAD_CHECKS) -> DataFrame:
     """Create, stage, load the fact, load the dimensions and check, in one of two presets.
 
     ``scheduled`` (hourly load): creates missing tables, replaces both staging
@@ -91,8 +92,14 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
 
     ``warehouse`` (rebuild): drops and recreates every table and rebuilds the
     fact (exact matching, dense key) and the dimensions from scratch.
+
+    With ``run_date``, ``log_path`` is a template such as ``logs/{year}/{month}/{ds}``
+    and only that run's slice is staged, so any past day can be loaded again. ``checks``
+    are (name, query, expected first cell); queries name the tables ``users`` and ``songs``.
     """
     configure(spark)
+    if run_date:
+        log_path = render_run_path(log_path, run_date)
     if preset not in ("scheduled", "warehouse"):
         raise ValueError(f"unknown preset {preset!r}")
     rebuild = preset == "warehouse"
@@ -127,23 +134,23 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
     report = _count_report(spark, tables)
     if preset == "scheduled":
         checks = [(n, sql.replace(" users ", f" {names['users']} ").replace(" songs ", f" {names['songs']} "), e)
-                  for n, sql, e in SCHEDULED_LOAD_CHECKS]
+                  for n, sql, e in checks]
         outcome = quality.check_sql_expectations(spark, checks)
         failing = {"null_user_ids": "users", "null_song_ids": "songs"}
-        bad = [failing[r.check_name] for r in outcome.collect() if not r.passed]
+        quality.gate(outcome.where(~F.col("check_name").isin([*failing])), "scheduled load checks")
+        bad = [failing[r.check_name] for r in outcome.collect() if not r.passed and r.check_name in failing]
         report = report.withColumn("passed", F.col("passed") & ~F.col("table_name").isin(bad))
         return quality.gate(report, "scheduled load")
     return quality.gate(report, "warehouse load")
 
 
 KEYED_SONGPLAYS_KEY = ("session_id", "item_in_session")
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:  # the table does not exist yet
-        return spark.createDataFrame([], schema)
+KEYED_SCHEMAS = {
+    "users": T.StructType([*USERS.schema.fields, T.StructField("ts", T.LongType()),
+                           T.StructField("session_id", T.LongType()), T.StructField("item_in_session", T.LongType())]),
+    "songs": SONGS.schema, "artists": ARTISTS.schema, "time": TIME.schema,
+    "songplays": T.StructType([*SONGPLAYS.schema.fields, T.StructField("item_in_session", T.IntegerType())]),
+}
 
 
 def merge_keyed_batch(spark: SparkSession, song_root: str, log_root: str, out: str) -> None:
@@ -158,23 +165,21 @@ def merge_keyed_batch(spark: SparkSession, song_root: str, log_root: str, out: s
     song_raw = scan_json_tree(spark, song_root, SONG_RECORD_SCHEMA)
     log_raw = scan_json_tree(spark, log_root, LOG_RECORD_SCHEMA)
     plays = music.plays(log_raw)
-    users_schema = "user_id int, first_name string, last_name string, gender string, level string, " \
-                   "ts bigint, session_id bigint, item_in_session bigint"
-    users = _read_or_empty(spark, f"{out}/users", users_schema)
+    users = loads.read_current(spark, f"{out}/users", KEYED_SCHEMAS["users"])
     loads.replace_with(merge_users(users, plays), f"{out}/users")
 
-    songs = _read_or_empty(spark, f"{out}/songs", SONGS.schema)
+    songs = loads.read_current(spark, f"{out}/songs", SONGS.schema)
     songs = loads.replace_with(loads.insert_if_absent(songs, music.dim_songs(song_raw), ["song_id"]),
                                f"{out}/songs")
-    artists = _read_or_empty(spark, f"{out}/artists", ARTISTS.schema)
+    artists = loads.read_current(spark, f"{out}/artists", ARTISTS.schema)
     artists = loads.replace_with(loads.insert_if_absent(artists, music.dim_artists(song_raw), ["artist_id"]),
                                  f"{out}/artists")
-    time = _read_or_empty(spark, f"{out}/time", TIME.schema)
+    time = loads.read_current(spark, f"{out}/time", TIME.schema)
     loads.replace_with(loads.insert_if_absent(time, music.dim_time(log_raw, "ms", "mon0"), ["start_time"]),
                        f"{out}/time")
 
-    fact_schema = T.StructType(SONGPLAYS.schema.fields + [T.StructField("item_in_session", T.IntegerType())])
-    current = _read_or_empty(spark, f"{out}/songplays", fact_schema)
+    fact_schema = KEYED_SCHEMAS["songplays"]
+    current = loads.read_current(spark, f"{out}/songplays", fact_schema)
     matched = join_lookup_first(plays, songs, artists).select(
         epoch_to_timestamp("ts", "ms").alias("start_time"),
         F.col("userId").cast("int").alias("user_id"), "level", "song_id", "artist_id",
@@ -200,24 +205,25 @@ def run_keyed_load(spark: SparkSession, batches: Sequence[tuple[str, str]], out:
     keys = {"users": ("user_id",), "songs": ("song_id",), "artists": ("artist_id",),
             "time": ("start_time",), "songplays": KEYED_SONGPLAYS_KEY}
     rows = []
+    tables = {name: loads.read_current(spark, f"{out}/{name}", schema) for name, schema in KEYED_SCHEMAS.items()}
     for name, key in keys.items():
-        table = spark.read.parquet(f"{out}/{name}")
+        table = tables[name]
         check = quality.check_primary_key(table, name, key).collect()[0]
         rows.append((name, table.count(), bool(check.passed)))
     contracts = {"users": USERS, "songs": SONGS, "artists": ARTISTS, "songplays": SONGPLAYS}
     for name, spec in contracts.items():
-        table = spark.read.parquet(f"{out}/{name}")
-        report = quality.check_column_contract(table, name, quality.spec_types(spec), spec.required)
+        report = quality.check_column_contract(tables[name], name, quality.spec_types(spec), spec.required)
         for r in report.where(~F.col("passed")).collect():
             log.warning("column contract: %s", r.asDict())
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def run_sessions(spark: SparkSession, csv_dir: str, out: str, buckets: int = 8) -> DataFrame:
-    """Daily CSV exports to one quoted CSV extract and three keyed, bucketed query tables.
+def run_sessions(spark: SparkSession, csv_dir: str, out: str, database: str, buckets: int | None = None) -> DataFrame:
+    """Daily CSV exports to one quoted CSV extract and three keyed, bucketed tables of ``database``.
 
-    The three lookups (song at a session item, a user's session playlist, a
-    song's listeners) are answered from the stored tables and logged.
+    The whole answers of the three lookups (song at a session item, a user's session
+    playlist, a song's listeners) are taken from the stored tables and written under
+    ``{out}/answers``. The tables' files lie under ``out``.
     """
     configure(spark)
     events = union_csv_files(spark, csv_dir, EVENT_CSV_SCHEMA)
@@ -225,7 +231,7 @@ def run_sessions(spark: SparkSession, csv_dir: str, out: str, buckets: int = 8)
     sinks.write_csv_quoted(sessions.clean_session_extract(events), extract_path)
     extract = (spark.read.schema(_extract_schema()).options(**sinks.CSV_READ_BACK_OPTIONS)
                .csv(extract_path))
-    suffix = out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out}/_database'")
     stored = {}
     layouts = {
         "artist_songs_by_session": (sessions.plays_by_session(extract), ["session_id"], ["item_in_session"]),
@@ -234,12 +240,13 @@ def run_sessions(spark: SparkSession, csv_dir: str, out: str, buckets: int = 8)
         "user_for_song": (sessions.listeners_by_song(extract), ["song"], ["user_id"]),
     }
     for name, (df, distribute, order) in layouts.items():
-        stored[name] = sinks.write_clustered(df, f"{name}_{suffix}", f"{out}/{name}", distribute,
+        stored[name] = sinks.write_clustered(df, f"{database}.{name}", f"{out}/{name}", distribute,
                                              distribute + order, buckets)
-    for answer in (sessions.song_at_session_item(stored["artist_songs_by_session"]),
-                   sessions.session_playlist(stored["artist_song_user_by_session"]),
-                   sessions.song_listeners(stored["user_for_song"])):
-        log.info("lookup: %s", [r.asDict() for r in answer.limit(20).collect()])
+    answers = {"song_at_session_item": sessions.song_at_session_item(stored["artist_songs_by_session"]),
+               "session_playlist": sessions.session_playlist(stored["artist_song_user_by_session"]),
+               "song_listeners": sessions.song_listeners(stored["user_for_song"])}
+    for name, answer in answers.items():
+        sinks.write_parquet(answer, f"{out}/answers/{name}")
     tables = {"event_datafile_new": extract, **stored}
     return quality.row_counts(spark, tables).where(F.col("table_name").isNotNull())
 
@@ -276,5 +283,5 @@ def run_football(spark: SparkSession, wide_json: str, csv_dir: str, out: str) ->
             sinks.write_parquet_partitioned(df, path, by)
         else:
             sinks.write_parquet(df, path)
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
     return quality.gate(_count_report(spark, written), "football load")

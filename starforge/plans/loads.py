@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from starforge.models import football, music
 from starforge.operators import loads, quality
 from starforge.session import configure, run_folder
 from starforge.sources.tables import read_table
-from starforge.specs import ARTISTS, SONGPLAYS, SONGPLAYS_HASHED, SONGS, USERS
+from starforge.specs import ARTISTS, SONGPLAYS, SONGPLAYS_HASHED, SONGS, USERS, TableSpec
 
 # Cut-over instants used by the two-batch loads (UTC epoch milliseconds).
 NOV_01_2024_MS = 1_730_419_200_000
@@ -40,18 +41,29 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every football star table has rows; the report is complete before any failure is raised."""
-    wide = football.player_appearance_wide(_t(spark, data_dir, "players"), _t(spark, data_dir, "appearances"),
-                                           _t(spark, data_dir, "game_events"))
-    competitions = _t(spark, data_dir, "competitions")
+    """Every football star table has rows; the report is complete before any failure is raised.
+
+    A table whose input is missing is reported with a NULL count.
+    """
+    def wide() -> DataFrame:
+        return football.player_appearance_wide(*[_t(spark, data_dir, name) for name in ("players", "appearances", "game_events")])
+
+    def built(build, *inputs) -> DataFrame | None:
+        try:
+            return build(*[source() if callable(source) else _t(spark, data_dir, source) for source in inputs])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     tables = {
-        "players": football.dim_players(wide),
-        "time": football.dim_match_dates(wide),
-        "games": football.dim_games(_t(spark, data_dir, "games")),
-        "clubs": football.dim_clubs(_t(spark, data_dir, "clubs")),
-        "competitions": football.dim_competitions(competitions),
-        "countries": football.dim_countries(competitions),
-        "player_appearance": football.fact_player_appearance(wide),
+        "players": built(football.dim_players, wide),
+        "time": built(football.dim_match_dates, wide),
+        "games": built(football.dim_games, "games"),
+        "clubs": built(football.dim_clubs, "clubs"),
+        "competitions": built(football.dim_competitions, "competitions"),
+        "countries": built(football.dim_countries, "competitions"),
+        "player_appearance": built(football.fact_player_appearance, wide),
     }
     return quality.gate(quality.check_not_empty(spark, tables), "non-empty check")
 
@@ -102,6 +114,12 @@ def check_column_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _released(spark: SparkSession, database: str, location: str, spec: TableSpec) -> DataFrame:
+    """The table's files, after its database has been dropped from the catalog."""
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return spark.read.schema(spec.schema).parquet(location)
+
+
 def load_append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the scheduled fact twice to an empty songplays table, by column position."""
     folder = run_folder(spark, "load_append")
@@ -110,7 +128,7 @@ def load_append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = music.fact_songplays_scheduled(_t(spark, data_dir, "log_data"), _t(spark, data_dir, "song_data"))
     loads.load_append(fact, table)
     loads.load_append(fact, table)
-    return spark.table(table)
+    return _released(spark, db, f"{folder}/songplays", SONGPLAYS_HASHED)
 
 
 def load_dimension_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +139,7 @@ def load_dimension_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _t(spark, data_dir, "log_data")
     loads.load_dimension(music.dim_users(log.where(F.col("ts") < NOV_01_2024_MS)), table)
     loads.load_dimension(music.dim_users(log), table, truncate=True)
-    return spark.table(table)
+    return _released(spark, db, f"{folder}/users", USERS)
 
 
 _USER_VERSION = ["ts", "session_id", "item_in_session"]
@@ -150,7 +168,7 @@ def upsert_users_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = music.plays(_t(spark, data_dir, "log_data"))
     loads.replace_with(versioned_users(plays.where(F.col("ts") < NOV_15_2024_MS)), path)
     batch = plays.where(F.col("ts") >= NOV_15_2024_MS)
-    current = spark.read.parquet(path)
+    current = loads.read_current(spark, path, versioned_users(plays).schema)
     merged = loads.replace_with(merge_users(current, batch), path)
     return merged.select(*USERS.schema.fieldNames())
 
@@ -163,7 +181,7 @@ def insert_songs_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["title", "artist_id", "year", "duration"]
     empty = spark.createDataFrame([], SONGS.schema)
     loads.replace_with(loads.insert_if_absent(empty, songs.where(F.col("year") == 0), ["song_id"], order), path)
-    current = spark.read.schema(SONGS.schema).parquet(path)
+    current = loads.read_current(spark, path, SONGS.schema)
     later = songs.where(F.col("year") != 0)
     return loads.replace_with(loads.insert_if_absent(current, later, ["song_id"], order), path)
 

@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock for any zone-aware function,
+# casts that fail rather than lose a value,
 # adaptive execution for runtime re-planning (partition coalescing, skewed
 # join splitting, broadcast conversion from runtime sizes).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,15 +30,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only when the session has none (a
-    local test session, say) is a fresh folder created and registered, so that
-    ``DataFrame.checkpoint`` and the scratch tables below have a home.
+    The setting is read from the session. A local session without one gets a fresh
+    folder; on a cluster, where executors would not see it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = spark.sparkContext
     if not root:
         root = context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="starforge-checkpoints-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)

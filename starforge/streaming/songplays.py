@@ -10,7 +10,6 @@ idempotent.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,53 +52,28 @@ def read_songplays(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(SONGPLAYS_HASHED.schema).parquet(out)
 
 
-def _keyed_merge(path: str, key: list[str], order_by: list[str], schema: str):
-    """A foreachBatch function that merges each micro-batch into the keyed table at ``path``."""
+def plays_per_hour(spark: SparkSession, log_dir: str, out: str, checkpoint: str) -> None:
+    """Keep the play events of all arrived files for counting by hour, however late they are.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            current = spark.read.schema(schema).parquet(path)
-        except AnalysisException:  # first batch: no table yet
-            current = spark.createDataFrame([], schema)
-        loads.replace_with(loads.upsert_last_wins(current, batch.select(*current.columns), key, order_by), path)
-
-    return merge
-
-
-def plays_per_hour(spark: SparkSession, log_dir: str, out: str, checkpoint: str,
-                   lateness: str = "7 days") -> None:
-    """Play events per event-time hour, tolerant of rows up to ``lateness`` late.
-
-    Copies of an event are dropped by a watermarked streaming deduplication
-    on (sessionId, itemInSession, event time); one-hour tumbling windows are
-    counted in update mode, and each micro-batch's updated counts replace the
-    earlier counts of the same hours in the keyed result table. The watermark
-    bounds the state: windows and dedup keys older than ``lateness`` behind the
-    newest event are dropped.
+    The stream appends the key and time of each play to a Parquet sink that commits
+    every batch exactly once. Copies of an event can arrive any time apart, so they
+    are told apart when the counts are read, not by a state that would have to end.
     """
     configure(spark)
-    events = (music.plays(_log_stream(spark, log_dir))
-              .withColumn("event_time", F.timestamp_millis("ts"))
-              .withWatermark("event_time", lateness)
-              .dropDuplicates(["sessionId", "itemInSession", "event_time"]))
-    counts = (events.groupBy(F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("plays"))
-              .select(epoch_to_timestamp(F.unix_micros("w.start"), "us").alias("hour_start"), "plays"))
-    schema = "hour_start timestamp_ntz, plays bigint, batch bigint"
-
-    merge = _keyed_merge(out, ["hour_start"], ["batch"], schema)
-
-    def with_batch(batch: DataFrame, batch_id: int) -> None:
-        merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(with_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    events = music.plays(_log_stream(spark, log_dir)).select(
+        "sessionId", "itemInSession", epoch_to_timestamp("ts", "ms").alias("start_time"))
+    query = (events.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_plays_per_hour(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("hour_start", "plays")
+    """Play events in each one-hour window that has any."""
+    events = spark.read.schema("sessionId long, itemInSession long, start_time timestamp_ntz").parquet(out)
+    return (events.groupBy("sessionId", "itemInSession").agg(F.min("start_time").alias("start_time"))
+            .groupBy(F.window("start_time", "1 hour").alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
+            .select(F.col("hour.start").alias("hour_start"), "plays"))
 
 
 def user_upsert(spark: SparkSession, log_dir: str, out: str, checkpoint: str) -> None:
@@ -112,11 +86,7 @@ def user_upsert(spark: SparkSession, log_dir: str, out: str, checkpoint: str) ->
     configure(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        try:
-            current = spark_.read.schema(USERS_VERSIONED).parquet(out)
-        except AnalysisException:  # first batch: no table yet
-            current = spark_.createDataFrame([], USERS_VERSIONED)
+        current = loads.read_current(batch.sparkSession, out, USERS_VERSIONED)
         loads.replace_with(merge_users(current, music.plays(batch)), out)
 
     query = (_log_stream(spark, log_dir).writeStream.foreachBatch(merge)
@@ -125,4 +95,4 @@ def user_upsert(spark: SparkSession, log_dir: str, out: str, checkpoint: str) ->
 
 
 def read_users(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*USERS.schema.fieldNames())
+    return loads.read_current(spark, out, USERS_VERSIONED).select(*USERS.schema.fieldNames())
