@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +24,13 @@ from starforge.llm.text import small_batches
 END = "</w>"
 #: The tokenizer's words; what lies between them is white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Entries that each cache of a Python worker holds; beyond that it starts afresh.
-CACHED = 400_000
+#: Entries in a generation of each cache of a Python worker.
+CACHED = 250_000
+
+#: Characters up to which words share the work on their common beginnings.
+LONGEST_SHARED = 24
+
+State = tuple[str, int, int]
 
 #: Rank and parts of a symbol that no merge made.
 SINGLE = (-1, "", "")
@@ -40,23 +45,42 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-class PrefixCounts(dict):
-    """Token counts at each prefix of a run of text and at the space behind it, as packed 32-bit integers.
+class Recent(dict):
+    """Values made on demand, of which the last one or two generations of `CACHED` are kept."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self.make = make
+        self.old: dict = {}
+
+    def __missing__(self, key):
+        value = self.old[key] if key in self.old else self.make(key)
+        if len(self) >= CACHED:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class PrefixCounts:
+    """Token counts at each prefix of texts, by the merges of a vocabulary.
 
-    Runs are what lies between single spaces, which are always word borders.
+    `runs` has the counts within a run of text and at the space behind it, as packed 32-bit integers. Runs are what
+    lies between single spaces, which are always word borders.
     """
 
     def __init__(self, vocabulary: bytes):
-        super().__init__()
         settings = json.loads(vocabulary)
         model = settings["model"]
         self.tokens = set(model["vocab"])
         self.ranks = {tuple(pair.split(" ") if isinstance(pair, str) else pair): i for i, pair in enumerate(model["merges"])}
         self.made = {a + b: (i, a, b) for (a, b), i in self.ranks.items()}
-        self.longest = max(len(t.removesuffix(END)) for t in self.tokens)
+        self.bodies = {token.removesuffix(END) for token in self.tokens}
+        self.longest = max(map(len, self.bodies))
         self.symbols = byte_symbols()
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.states: dict[str, tuple[str, int, int]] = {}
+        self.runs = Recent(self.run_counts)
+        self.states = Recent(self.prefix_states)
+        self.apart = Recent(self.stay_apart)
         self.specials = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)")
 
     def merged(self, text: str) -> list[str]:
@@ -71,15 +95,13 @@ class PrefixCounts(dict):
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging leaves these neighbours as they are.
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging leaves two neighbours as they are.
 
         Undoes their merges from the last to the first. Each pair that met at the border on the way must not have
         merged before the next merge beside it; of equal merges, the left one comes first.
         """
-        pair = (left, right)
-        if pair in self.apart:
-            return self.apart[pair]
+        left, right = pair
         before, apart = float("inf"), True
         while apart:
             apart = (left, right) not in self.ranks or self.ranks[left, right] >= before
@@ -90,9 +112,6 @@ class PrefixCounts(dict):
                 before, left = left_made[0], left_made[2]
             else:
                 before, right = right_made[0] + 0.5, right_made[1]
-        if len(self.apart) >= CACHED:
-            self.apart.clear()
-        self.apart[pair] = apart
         return apart
 
     def word_counts(self, word: str) -> list[int]:
@@ -101,44 +120,46 @@ class PrefixCounts(dict):
             return [1, 2, len(self.merged(word + END))]
         raw = word.encode()
         text = "".join([self.symbols[b] for b in raw])
-        if len(self.states) >= CACHED:
-            self.states.clear()
-        states: list[tuple[str, int, int]] = []
-        for i in range(1, len(text) + 1):
-            state = self.states.get(text[:i]) if i <= self.longest else None
-            states.append(state or self.extended(text, i, states))
-        return [states[i - 1][2] for i in range(1, len(text) + 1) if i == len(text) or raw[i] & 0xC0 != 0x80]
-
-    def extended(self, text: str, end: int, states: list[tuple[str, int, int]]) -> tuple[str, int, int]:
-        """Of a prefix that the word goes on after: last token, token count. Of one that the word ends at: token count."""
-        found = []
-        for mark in ("", END):
-            for start in range(max(0, end - self.longest), end):
-                token = text[start:end] + mark
-                if token in self.tokens and (not start or self.stay_apart(states[start - 1][0], token)):
-                    found.append((token, states[start - 1][1] + 1 if start else 1))
-                    break
-        state = (*found[0], found[1][1])
-        if end <= self.longest:
-            self.states[text[:end]] = state
-        return state
-
-    def __missing__(self, run: str) -> bytes:
+        states = [*self.states[text[:LONGEST_SHARED]]]
+        for end in range(LONGEST_SHARED + 1, len(text) + 1):
+            states.append(self.extended(text, end, states))
+        if len(raw) == len(word):
+            return [state[2] for state in states]
+        return [state[2] for i, state in enumerate(states, 1) if i == len(text) or raw[i] & 0xC0 != 0x80]
+
+    def prefix_states(self, text: str) -> tuple[State, ...]:
+        before = self.states[text[:-1]] if len(text) > 1 else ()
+        return (*before, self.extended(text, len(text), before))
+
+    def extended(self, text: str, end: int, states: Sequence[State]) -> State:
+        """State of the prefix up to `end`: the last token and the count if the word goes on, and the count if it ends there."""
+        going = ending = None
+        for start in range(max(0, end - self.longest), end):
+            token = text[start:end]
+            if token not in self.bodies:
+                continue
+            last, count, _ = states[start - 1] if start else ("", 0, 0)
+            if not going and token in self.tokens and (not start or self.apart[last, token]):
+                going = token, count + 1
+            if not ending and token + END in self.tokens and (not start or self.apart[last, token + END]):
+                ending = count + 1
+            if going and ending:
+                break
+        return *going, ending
+
+    def run_counts(self, run: str) -> bytes:
         counts, total = [], 0
         for word in WORDS.finditer(run):
             counts += [total] * (word.start() - len(counts))
             counts += [total + n for n in self.word_counts(word[0])]
             total = counts[-1]
         counts += [total] * (len(run) + 1 - len(counts))
-        if len(self) >= CACHED:
-            self.clear()
-        self[run] = packed = np.array(counts, np.int32).tobytes()
-        return packed
+        return np.array(counts, np.int32).tobytes()
 
     def ordinary(self, text: str) -> np.ndarray:
         """Counts at the prefixes of a normalised text without special tokens."""
         runs = text.split(" ")
-        counts = np.frombuffer(b"".join(map(self.__getitem__, runs)), np.int32)
+        counts = np.frombuffer(b"".join(map(self.runs.__getitem__, runs)), np.int32)
         sizes = np.fromiter(map(len, runs), np.int64, len(runs)) + 1
         totals = counts[np.cumsum(sizes) - 1]
         return (counts + np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes))[:-1]
