@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,19 +23,18 @@ from pyspark.sql import functions as F
 from starforge.llm.text import small_batches
 
 END = "</w>"
-#: The tokenizer's words; what lies between them is white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Entries in a generation of each cache of a Python worker.
-CACHED = 250_000
-
-#: Characters up to which words share the work on their common beginnings.
-LONGEST_SHARED = 24
-
-State = tuple[str, int, int]
+#: The tokenizer's words, and the white space between them.
+PIECES = regex.compile(r"\p{L}+|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]+|\s+")
+SPACE = regex.compile(r"\s")
+#: Entries in each cache of a Python worker.
+CACHED = 500_000
 
 #: Rank and parts of a symbol that no merge made.
 SINGLE = (-1, "", "")
 
+#: Rank of a pair that does not merge.
+NEVER = float("inf")
+
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, prefix_tokens array<int>"
 
 
@@ -45,28 +45,39 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-class Recent(dict):
-    """Values made on demand, of which the last one or two generations of `CACHED` are kept."""
+class Made(dict):
+    """Values made on demand, and forgotten all at once when there are `CACHED` of them."""
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
-        self.old: dict = {}
 
     def __missing__(self, key):
-        value = self.old[key] if key in self.old else self.make(key)
+        value = self.make(key)
         if len(self) >= CACHED:
-            self.old = dict(self)
             self.clear()
         self[key] = value
         return value
 
 
+class Prefix(dict):
+    """The beginning of words, with the beginnings that are one character longer.
+
+    `last` and `count` are its last token and its tokens where the word goes on, `ending` its tokens where it ends.
+    """
+
+    __slots__ = ("last", "count", "ending")
+
+    def __init__(self, last: str = "", count: int = 0, ending: int = 0):
+        super().__init__()
+        self.last, self.count, self.ending = last, count, ending
+
+
 class PrefixCounts:
     """Token counts at each prefix of texts, by the merges of a vocabulary.
 
-    `runs` has the counts within a run of text and at the space behind it, as packed 32-bit integers. Runs are what
-    lies between single spaces, which are always word borders.
+    `words` has the counts at the prefixes of each word, `runs` those within a run of text and at the space behind it,
+    both as packed 32-bit integers. Runs are what lies between single spaces, which are always word borders.
     """
 
     def __init__(self, vocabulary: bytes):
@@ -75,12 +86,15 @@ class PrefixCounts:
         self.tokens = set(model["vocab"])
         self.ranks = {tuple(pair.split(" ") if isinstance(pair, str) else pair): i for i, pair in enumerate(model["merges"])}
         self.made = {a + b: (i, a, b) for (a, b), i in self.ranks.items()}
-        self.bodies = {token.removesuffix(END) for token in self.tokens}
-        self.longest = max(map(len, self.bodies))
+        bodies = {token.removesuffix(END) for token in self.tokens}
+        self.forms = {body: (body in self.tokens, body + END if body + END in self.tokens else "") for body in bodies}
+        #: Length of the longest token with the same last four characters.
+        self.reach = {body[-4:]: len(body) for body in sorted(bodies, key=len)}
         self.symbols = byte_symbols()
-        self.runs = Recent(self.run_counts)
-        self.states = Recent(self.prefix_states)
-        self.apart = Recent(self.stay_apart)
+        self.runs = Made(self.run_counts)
+        self.words = Made(self.word_counts)
+        self.apart = Made(self.stay_apart)
+        self.beginning, self.beginnings = Prefix(), 0
         self.specials = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)")
 
     def merged(self, text: str) -> list[str]:
@@ -102,59 +116,71 @@ class PrefixCounts:
         merged before the next merge beside it; of equal merges, the left one comes first.
         """
         left, right = pair
-        before, apart = float("inf"), True
-        while apart:
-            apart = (left, right) not in self.ranks or self.ranks[left, right] >= before
-            left_made, right_made = self.made.get(left, SINGLE), self.made.get(right, SINGLE)
-            if left_made[0] == right_made[0] == -1:
-                break
-            if left_made[0] > right_made[0]:
-                before, left = left_made[0], left_made[2]
+        left_rank, _, left_end = self.made.get(left, SINGLE)
+        right_rank, right_start, _ = self.made.get(right, SINGLE)
+        before = NEVER
+        while self.ranks.get((left, right), NEVER) >= before:
+            if left_rank == right_rank == -1:
+                return True
+            if left_rank > right_rank:
+                before, left = left_rank, left_end
+                left_rank, _, left_end = self.made.get(left, SINGLE)
             else:
-                before, right = right_made[0] + 0.5, right_made[1]
-        return apart
-
-    def word_counts(self, word: str) -> list[int]:
-        """Token count of each character prefix of a word."""
+                before, right = right_rank + 0.5, right_start
+                right_rank, right_start, _ = self.made.get(right, SINGLE)
+        return False
+
+    def word_counts(self, word: str) -> bytes:
+        """Token count of each character prefix of a word; white space has none."""
+        if SPACE.match(word):
+            return bytes(4 * len(word))
         if word in ("'re", "'ve", "'ll"):  # cut after its first letter, that letter is a word of its own
-            return [1, 2, len(self.merged(word + END))]
+            return array("i", [1, 2, len(self.merged(word + END))]).tobytes()
         raw = word.encode()
-        text = "".join([self.symbols[b] for b in raw])
-        states = [*self.states[text[:LONGEST_SHARED]]]
-        for end in range(LONGEST_SHARED + 1, len(text) + 1):
-            states.append(self.extended(text, end, states))
-        if len(raw) == len(word):
-            return [state[2] for state in states]
-        return [state[2] for i, state in enumerate(states, 1) if i == len(text) or raw[i] & 0xC0 != 0x80]
-
-    def prefix_states(self, text: str) -> tuple[State, ...]:
-        before = self.states[text[:-1]] if len(text) > 1 else ()
-        return (*before, self.extended(text, len(text), before))
-
-    def extended(self, text: str, end: int, states: Sequence[State]) -> State:
-        """State of the prefix up to `end`: the last token and the count if the word goes on, and the count if it ends there."""
-        going = ending = None
-        for start in range(max(0, end - self.longest), end):
+        text = word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in raw])
+        if self.beginnings >= CACHED:
+            self.beginning, self.beginnings = Prefix(), 0
+        prefix = self.beginning
+        prefixes, counts = [prefix], array("i")
+        for end, symbol in enumerate(text, 1):
+            if symbol in prefix:
+                prefix = prefix[symbol]
+            else:
+                prefix[symbol] = prefix = self.extended(text, end, prefixes)
+                self.beginnings += 1
+            prefixes.append(prefix)
+            counts.append(prefix.ending)
+        if len(raw) > len(word):
+            counts = array("i", [n for i, n in enumerate(counts, 1) if i == len(text) or raw[i] & 0xC0 != 0x80])
+        return counts.tobytes()
+
+    def extended(self, text: str, end: int, prefixes: list[Prefix]) -> Prefix:
+        """The prefix up to `end`, from all shorter ones."""
+        forms, apart = self.forms, self.apart
+        last, count, ending = "", 0, 0
+        for start in range(max(0, end - self.reach.get(text[max(0, end - 4) : end], 3)), end):
             token = text[start:end]
-            if token not in self.bodies:
-                continue
-            last, count, _ = states[start - 1] if start else ("", 0, 0)
-            if not going and token in self.tokens and (not start or self.apart[last, token]):
-                going = token, count + 1
-            if not ending and token + END in self.tokens and (not start or self.apart[last, token + END]):
-                ending = count + 1
-            if going and ending:
-                break
-        return *going, ending
+            if token in forms:
+                inner, final = forms[token]
+                before = prefixes[start]
+                if inner and not count and (not start or apart[before.last, token]):
+                    last, count = token, before.count + 1
+                if final and not ending and (not start or apart[before.last, final]):
+                    ending = before.count + 1
+                if count and ending:
+                    break
+        return Prefix(last, count, ending)
 
     def run_counts(self, run: str) -> bytes:
-        counts, total = [], 0
-        for word in WORDS.finditer(run):
-            counts += [total] * (word.start() - len(counts))
-            counts += [total + n for n in self.word_counts(word[0])]
-            total = counts[-1]
-        counts += [total] * (len(run) + 1 - len(counts))
-        return np.array(counts, np.int32).tobytes()
+        if run.isascii() and run.isalpha():
+            counts = self.words[run]
+            return counts + counts[-4:]
+        found, total = array("i"), 0
+        for piece in PIECES.findall(run):
+            found.extend([total + n for n in memoryview(self.words[piece]).cast("i")])
+            total = found[-1]
+        found.append(total)
+        return found.tobytes()
 
     def ordinary(self, text: str) -> np.ndarray:
         """Counts at the prefixes of a normalised text without special tokens."""
