@@ -27,31 +27,37 @@ def sequence_key(
     """Number the rows ``start, start + 1, ...`` in the total order ``order_by``.
 
     A global ``row_number()`` would pull every row into one task. Instead rows
-    are numbered within ordered buckets (``bucket`` must be non-decreasing in
-    ``order_by``, for example the epoch hour of the leading timestamp), and each
-    bucket is shifted by the number of rows in all earlier buckets. The bucket
-    table has one row per bucket, so its size is set by the span of the data,
-    not its volume, and the join back is left to adaptive execution (broadcast
-    when small, shuffled otherwise). The numbering is the same under any
-    partitioning and on recomputation, because ties on ``order_by`` are
-    required to be otherwise equal rows.
+    are numbered among those that share the first ordering column, such as a
+    time in milliseconds, and shifted by the number of rows before that value.
+    The shifts come from one row per distinct value, summed within ordered
+    buckets and then across them; ``bucket`` is computed from the first
+    ordering column and must not decrease with it, for example the epoch hour.
+    The numbering is the same under any partitioning and on recomputation,
+    because ties on ``order_by`` are required to be otherwise equal rows.
+
+    The first ordering column must not be NULL; rows without it are left out.
 
     With ``weight`` each row reserves that many consecutive numbers and gets
     the first one, so a row standing for several output rows can be numbered
     before it is expanded.
     """
+    lead, *rest = order_by
     size = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    keyed = df.withColumn("__bucket", bucket).withColumn("__size", size)
-    counts = keyed.groupBy("__bucket").agg(F.sum("__size").alias("__n"))
-    running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "__bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset")
-    )
-    within = (Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    keyed = df.withColumn("__size", size)
+    counts = (keyed.groupBy(lead).agg(F.sum("__size").alias("__n"))
+              .withColumn("__bucket", bucket))
+    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (counts.groupBy("__bucket").agg(F.sum("__n").alias("__n"))
+               .select("__bucket", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before_bucket")))
+    in_bucket = Window.partitionBy("__bucket").orderBy(lead).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("__before", F.coalesce(F.sum("__n").over(in_bucket), F.lit(0)))
+               .join(buckets, "__bucket")
+               .select(lead, (F.col("__before") + F.col("__before_bucket")).alias("__offset")))
+    within = (Window.partitionBy(lead).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = keyed.withColumn("__pos", F.sum("__size").over(within) - F.col("__size"))
     return (
-        numbered.join(offsets, "__bucket")
+        numbered.join(offsets, lead)
         .withColumn(name, (F.col("__offset") + F.col("__pos") + F.lit(start)).cast("long"))
-        .drop("__bucket", "__pos", "__offset", "__size")
+        .drop("__pos", "__offset", "__size")
     )

@@ -235,11 +235,12 @@ def catalogue_match_rate(log: DataFrame, song_raw: DataFrame) -> DataFrame:
     matching rule (exact, rounded duration, artist name only).
 
     Each rule's keys are reduced to distinct values first, so the left joins
-    mark events without multiplying them.
+    mark events without multiplying them. Events are counted per day and song
+    before the joins, so a popular song or artist is a few rows there.
     """
-    events = play_events(log).select(
-        _utc_date().alias("play_date"), "song", "artist", "length",
-        F.round("length", 0).alias("__rounded_length"))
+    events = (play_events(log).groupBy(_utc_date().alias("play_date"), "song", "artist", "length")
+              .agg(F.count(F.lit(1)).alias("__plays"))
+              .withColumn("__rounded_length", F.round("length", 0)))
     exact = song_raw.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                             F.col("duration").alias("length")).distinct().withColumn("__exact", F.lit(True))
     rounded = song_raw.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
@@ -250,10 +251,9 @@ def catalogue_match_rate(log: DataFrame, song_raw: DataFrame) -> DataFrame:
               .join(rounded, ["song", "artist", "__rounded_length"], "left")
               .join(artists, ["artist"], "left"))
     return marked.groupBy("play_date").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_if(F.col("__exact").isNotNull()).alias("exact_matches"),
-        F.count_if(F.col("__rounded").isNotNull()).alias("rounded_matches"),
-        F.count_if(F.col("__artist").isNotNull()).alias("artist_matches"),
+        F.sum("__plays").alias("plays"),
+        *[F.sum(F.when(F.col(mark), F.col("__plays")).otherwise(0)).alias(name)
+          for mark, name in (("__exact", "exact_matches"), ("__rounded", "rounded_matches"), ("__artist", "artist_matches"))],
     )
 
 

@@ -26,6 +26,8 @@ from starforge.operators.transforms import filter_equals
 
 PLAY_PAGE = "NextSong"
 HOUR_MS = 3_600_000
+#: Parts over which each artist's plays are dealt where they meet the artist's songs.
+ARTIST_PARTS = 32
 
 FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                 "session_id", "location", "user_agent"]
@@ -232,20 +234,26 @@ def fact_songplays_lake(log: DataFrame, song_raw: DataFrame) -> DataFrame:
     consecutive ids, and every expanded row's id follows from its song's rank
     within the artist and its copy number. Only play rows are sorted; the
     expanded rows are produced by a join and a small explode.
+
+    One artist can own a large share of all plays. Each artist's plays are
+    dealt over ``ARTIST_PARTS`` parts, and its few songs are copied to each,
+    so both joins spread a popular artist over many tasks.
     """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ARTIST_PARTS - 1))).alias("__part")
     songs = song_raw.select(F.col("artist_name").alias("__artist"), "song_id", "artist_id")
     ranked = songs.withColumn(
         "__rank", F.row_number().over(Window.partitionBy("__artist").orderBy("song_id", "artist_id")) - 1)
     per_artist = songs.groupBy("__artist").agg(F.count(F.lit(1)).alias("__songs"))
     copies = (plays(log).groupBy("sessionId", "itemInSession").agg(
         F.count(F.lit(1)).alias("__copies"),
-        F.max(F.struct("ts", "userId", "level", "location", "userAgent", "artist")).alias("__p"))
-        .select("sessionId", "itemInSession", "__copies", "__p.*"))
-    weighted = (copies.join(per_artist, copies["artist"] == per_artist["__artist"])
-                .withColumn("__ids", F.col("__copies") * F.col("__songs")).drop("__artist"))
+        F.max(F.struct("ts", "userId", "level", "location", "userAgent", F.col("artist").alias("__artist"))).alias("__p"))
+        .select("sessionId", "itemInSession", "__copies", "__p.*",
+                F.pmod(F.hash("sessionId", "itemInSession"), F.lit(ARTIST_PARTS)).alias("__part")))
+    weighted = (copies.join(per_artist.select("*", parts), ["__artist", "__part"])
+                .withColumn("__ids", F.col("__copies") * F.col("__songs")))
     numbered = sequence_key(weighted, ["ts", "sessionId", "itemInSession"],
                             F.floor(F.col("ts") / F.lit(HOUR_MS)), name="__first", weight="__ids")
-    expanded = (numbered.join(ranked, numbered["artist"] == ranked["__artist"])
+    expanded = (numbered.join(ranked.select("*", parts), ["__artist", "__part"])
                 .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1))))
     with_id = expanded.withColumn(
         "songplay_id", (F.col("__first") + F.col("__rank") * F.col("__copies") + F.col("__copy")).cast("long"))
