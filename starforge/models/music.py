@@ -22,7 +22,7 @@ from starforge.operators.matching import (
     join_left_rounded,
     join_lookup_first,
 )
-from starforge.operators.transforms import filter_equals
+from starforge.operators.transforms import filter_equals, preview
 
 PLAY_PAGE = "NextSong"
 HOUR_MS = 3_600_000
@@ -203,13 +203,15 @@ LEFT JOIN song_data s
 """
 
 
-def fact_songplays_warehouse(log: DataFrame, song_raw: DataFrame) -> DataFrame:
+def fact_songplays_warehouse(log: DataFrame, song_raw: DataFrame, first: int | None = None) -> DataFrame:
     """Warehouse fact: plays inner-joined to song records on exact title, artist and
     duration; millisecond start time; dense key in (start_time, sessionId,
-    itemInSession, song_id, artist_id) order."""
+    itemInSession, song_id, artist_id) order. With ``first``, only so many of the
+    earliest rows, chosen before they are numbered."""
     joined = join_exact_song(plays(log), song_raw)
     rows = _fact_columns(joined, epoch_to_timestamp("ts", "ms"))
-    numbered = _numbered(rows, ["ts", "sessionId", "itemInSession", "song_id", "artist_id"])
+    order = ["ts", "sessionId", "itemInSession", "song_id", "artist_id"]
+    numbered = _numbered(rows if first is None else preview(rows, first, order), order)
     return numbered.select(*FACT_COLUMNS)
 
 
