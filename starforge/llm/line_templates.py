@@ -1,9 +1,10 @@
-"""Removal of lines that follow a template recurring across documents.
+"""Removal of lines and passages that recur across documents.
 
-Lines descend a tree of fixed depth: by token count, by their two leading tokens, then by the tokens of two of three
-further fields. The field left out is variable, so lines that differ in one field, such as a name or a date, meet in one
-leaf; runs of digits are variable everywhere. A leaf that lines of two or more documents reach is a recurring template.
-Its first line, by document id and position, stays, so that no wording is lost; the others are dropped.
+A line is looked up as a whole, and so is each passage in it: the shortest run of whole sentences from any sentence on
+that is long enough. A passage is therefore found wherever it stands in a line. Both reach leaves by the hash of their
+wording. A line reaches one leaf for each short field that can be left out of it, so lines that differ in one field, such
+as a name, meet in a leaf; a few numbers are variable everywhere. A leaf that two or more documents reach is a recurring
+template. Its first place, by document id and position, stays, so that no wording is lost; the others are dropped.
 
 Leaves are counted by partial aggregation, and a line meets its leaves through a join that adaptive execution can
 split, so a template that a third of all lines follow is not the work of one task.
@@ -11,59 +12,113 @@ split, so a template that a third of all lines follow is not the work of one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
-LEADING = 2
-FIELDS = 3
-#: Tokens of the shortest line that can recur, and of the shortest with a variable field.
+#: Tokens of the shortest line and characters of the shortest passage within a line that can recur.
 LEAST_TOKENS = 5
+LEAST_PASSAGE = 40
+#: Words of the shortest line with a variable field, and fields of a line.
 LEAST_VARIABLE = 8
+FIELDS = 3
 
+#: Where a sentence ends within a line. What can follow is tested first, since that rules out most places.
+BORDER = r"(?=[\s\u0e00-\uffef\x{20000}-\x{3ffff}])(?<=[.!?](?=\s)|[。！？])"
+#: A number, date or time.
+NUMBER = "[0-9]+(?:[-:./,][0-9]+)*"
 
-def with_leaves(lines: DataFrame) -> DataFrame:
-    """Hashes of the leaves that each line reaches in place of its tokens; null for a line too short to recur."""
-    width = F.ceil((F.size("tokens") - LEADING) / FIELDS).cast("int")
-    fields = [F.xxhash64(F.slice("tokens", LEADING + 1 + width * i, width)).alias(f"field{i}") for i in range(FIELDS)]
-    leading = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leading")
-    hashed = lines.select("doc_id", "line", F.size("tokens").alias("count"), leading, *fields)
-    variable = F.array(*[F.xxhash64("leading", F.lit(i), *[f"field{j}" for j in range(FIELDS) if j != i]) for i in range(FIELDS)])
-    whole = F.array(F.xxhash64("leading", *[f"field{i}" for i in range(FIELDS)]))
-    leaves = F.when(F.col("count") >= LEAST_VARIABLE, variable).when(F.col("count") >= LEAST_TOKENS, whole)
-    return hashed.select("doc_id", "line", leaves.alias("leaves"))
 
+def with_value(value: Column, result: Callable[[Column], Column]) -> Column:
+    """The result for a value that is computed once, however often the result uses it."""
+    return F.get(F.transform(F.array(value), result), 0)
 
-def recurring_lines(docs: DataFrame, column: str = "text") -> DataFrame:
-    """doc_id and the sorted positions, from 0, of the lines to drop, for documents that have any."""
-    checkpoint_root(docs.sparkSession)
+
+def wording(text: Column) -> Column:
+    """The text with 0 for each number."""
+    return F.regexp_replace(text, NUMBER, "0")
+
+
+def line_leaves(text: Column) -> Column:
+    """Hashes of a line's wording without one field each, or of all its wording if it is short or mostly numbers."""
+
+    def of_tokens(tokens: Column) -> Column:
+        width = F.ceil(F.size(tokens) / FIELDS).cast("int")
+        fields = F.transform(F.sequence(F.lit(0), F.floor((F.size(tokens) - 1) / width).cast("int")), lambda i: F.xxhash64(i, F.slice(tokens, i * width + 1, width)))
+        words = F.size(F.filter(tokens, lambda token: F.translate(token, "0123456789.,:;/|%()+-", "") != ""))
+        return F.when(words >= LEAST_VARIABLE, with_value(fields, lambda fields: without_one(fields, F.size(tokens)))).otherwise(F.array(F.xxhash64(tokens)))
+
+    def without_one(fields: Column, count: Column) -> Column:
+        combined = F.aggregate(fields, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+        return with_value(combined, lambda every: F.transform(fields, lambda field, i: F.xxhash64(count, i, every.bitwiseXOR(field))))
+
+    return with_value(F.split(text, " "), of_tokens)
+
+
+def passage(sentences: Column, sentence: Column, i: Column) -> Column:
+    """The text of the shortest run of sentences from the i-th on that is long enough, and their number."""
+    longer = lambda run, more: F.when(F.length(run.text) < LEAST_PASSAGE, F.struct(F.concat(run.text, more).alias("text"), (run.n + 1).alias("n"))).otherwise(run)
+    alone = F.struct(sentence.alias("text"), F.lit(1).alias("n"))
+    return F.when(F.length(sentence) >= LEAST_PASSAGE, alone).otherwise(F.aggregate(F.slice(sentences, i + 2, LEAST_PASSAGE), alone, longer))
+
+
+def places(docs: DataFrame, column: str) -> DataFrame:
+    """Each line and passage that can recur: its document, line, first sentence and number of sentences, and its leaves.
+
+    A whole line has -1 for its first sentence.
+    """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(column, "\n")).alias("line", "text"))
-    tokens = lines.select("doc_id", "line", F.split(F.regexp_replace("text", "[0-9]+", "0"), " ").alias("tokens"))
-    reached = with_leaves(tokens).checkpoint()
-    by_leaf = reached.select("doc_id", "line", F.explode("leaves").alias("leaf"))
-    templates = by_leaf.groupBy("leaf").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min(F.struct("doc_id", "line")).alias("first")
-    )
-    templates = templates.where("first_doc < last_doc").select("leaf", "first")
-    later = by_leaf.join(templates, "leaf").where(F.struct("doc_id", "line") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
+    lines = lines.where(F.size(F.split("text", " ")) >= LEAST_TOKENS)
+    lines = lines.select("doc_id", "line", F.explode(F.array(F.struct("text", F.split("text", BORDER).alias("sentences")))).alias("part")).select("doc_id", "line", "part.*")
+    whole = F.struct(F.lit(-1).alias("sentence"), F.lit(1).alias("n"), with_value(wording(F.trim("text")), line_leaves).alias("leaves"))
+    passages = F.transform(F.transform("sentences", lambda sentence, i: passage(F.col("sentences"), sentence, i)), lambda p, i: F.when(
+        F.length(p.text) >= LEAST_PASSAGE, F.struct(i.alias("sentence"), p.n.alias("n"), F.array(F.xxhash64(with_value(F.trim(p.text), wording))).alias("leaves"))
+    ))
+    found = lines.select("doc_id", "line", F.explode(F.concat(F.array(whole), passages)).alias("place")).where("place is not null")
+    return found.select("doc_id", "line", "place.*")
+
+
+def recurring_sentences(docs: DataFrame, column: str = "text") -> DataFrame:
+    """doc_id, line and the sorted positions, from 0, of the sentences to drop, for lines that have any; -1 for a whole line."""
+    checkpoint_root(docs.sparkSession)
+    reached = places(docs, column).checkpoint()
+    by_leaf = reached.select("doc_id", "line", "sentence", "n", F.explode("leaves").alias("leaf"))
+    place = F.struct("doc_id", "line", "sentence")
+    templates = by_leaf.groupBy("leaf").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min(place).alias("first"))
+    later = by_leaf.join(templates.where("first_doc < last_doc").select("leaf", "first"), "leaf").where(place > F.col("first"))
+    sentences = later.select("doc_id", "line", F.explode(F.sequence("sentence", F.col("sentence") + F.col("n") - 1)).alias("sentence"))
+    return sentences.groupBy("doc_id", "line").agg(F.array_sort(F.collect_set("sentence")).alias("sentences"))
+
+
+def spread(items: Column, position, value, missing: Column) -> Column:
+    """An array with the value of each item at its position, and `missing` between them. Items are sorted by position."""
+    before = lambda i: F.when(i > 0, position(F.get(items, i - 1))).otherwise(-1)
+    return F.flatten(F.transform(items, lambda item, i: F.concat(F.array_repeat(missing, position(item) - before(i) - 1), F.array(value(item)))))
 
 
 def drop_recurring_lines(docs: DataFrame, column: str = "text") -> DataFrame:
-    """The documents without recurring lines, all their columns kept, and n_dropped, the number of lines gone.
+    """The documents without recurring lines and passages, all their columns kept, and n_dropped, the number of lines
+    gone or shortened.
 
-    A null or empty text stays as it is, and so does a document with a null id. Rows with equal id count as one document.
+    A null or empty text stays as it is, and so does a document with a null id. Rows with equal id
+    count as one document.
     """
-    dropped = recurring_lines(docs, column)
-    stays = F.flatten(
-        F.transform(
-            "dropped",
-            lambda line, i: F.concat(F.array_repeat(F.lit(True), line - F.coalesce(F.get("dropped", i - 1), F.lit(-1)) - 1), F.array(F.lit(False))),
-        )
-    )
-    marks = dropped.select(F.col("doc_id").alias("__doc_id"), stays.alias("__stays"), F.size("dropped").alias("__dropped"))
-    kept = F.array_join(F.filter(F.split(column, "\n"), lambda _, i: F.coalesce(F.get("__stays", i), F.lit(True))), "\n")
+    dropped = recurring_sentences(docs, column)
+    whole_line = F.get("sentences", F.lit(0)) == -1
+    goes = F.when(whole_line, F.array().cast("array<boolean>")).otherwise(spread(F.col("sentences"), lambda s: s, lambda s: F.lit(True), F.lit(False)))
+    lines = dropped.select("doc_id", "line", goes.alias("goes")).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("line", "goes"))).alias("lines"))
+    by_line = spread(F.col("lines"), lambda l: l.line, lambda l: l.goes, F.lit(None).cast("array<boolean>"))
+    marks = lines.select(F.col("doc_id").alias("__doc_id"), by_line.alias("__goes"), F.size("lines").alias("__dropped"))
+
+    def shortened(line: Column, goes: Column) -> Column:
+        kept = F.array_join(F.filter(F.split(line, BORDER), lambda _, i: ~F.coalesce(F.get(goes, i), F.lit(False))), "")
+        kept = F.rtrim(F.when(F.get(goes, F.lit(0)), F.ltrim(kept)).otherwise(kept))
+        return F.when(goes.isNull(), line).when((F.size(goes) > 0) & (kept != ""), kept)
+
+    kept = F.array_join(F.transform(F.split(column, "\n"), lambda line, i: shortened(line, F.get("__goes", i))), "\n")
     joined = docs.join(marks, F.col("doc_id") == F.col("__doc_id"), "left")
     columns = [F.when(F.col("__dropped").isNull(), F.col(column)).otherwise(kept).alias(column) if c == column else F.col(c) for c in docs.columns if c != "n_dropped"]
     return joined.select(*columns, F.coalesce("__dropped", F.lit(0)).alias("n_dropped"))

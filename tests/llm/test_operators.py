@@ -178,6 +178,18 @@ def test_recurring_lines_keep_their_first_place(spark, docs, none):
     assert line_templates.drop_recurring_lines(docs).count() == len(TEXTS) and line_templates.drop_recurring_lines(none).count() == 0
 
 
+def without_templates(spark, texts, **options):
+    rows = line_templates.drop_recurring_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), **options).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_passages_recur_wherever_they_stand_in_a_line(spark):
+    rng = random.Random(9)
+    passage = " ".join(f"{sentence(rng, 12)}." for _ in range(5))
+    start, end = f"{sentence(rng, 14)}.", f"{sentence(rng, 13)}."
+    assert without_templates(spark, [passage, f"{start} {passage} {end}"]) == [passage, f"{start} {end}"]
+
+
 def edit_distance(item, text):
     before = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
