@@ -22,9 +22,11 @@ from starforge.session import checkpoint_root
 #: Tokens of the shortest line and characters of the shortest passage within a line that can recur.
 LEAST_TOKENS = 5
 LEAST_PASSAGE = 40
-#: Words of the shortest line with a variable field, and fields of a line.
+#: Words of the shortest line with a variable field, tokens of the widest field, and numbers that can vary in a text.
 LEAST_VARIABLE = 8
-FIELDS = 3
+WIDEST = 4
+#: Characters besides numbers and punctuation that a text needs for its numbers to vary.
+LEAST_WORDING = 20
 
 #: Where a sentence ends within a line. What can follow is tested first, since that rules out most places.
 BORDER = r"(?=[\s\u0e00-\uffef\x{20000}-\x{3ffff}])(?<=[.!?](?=\s)|[。！？])"
@@ -38,15 +40,21 @@ def with_value(value: Column, result: Callable[[Column], Column]) -> Column:
 
 
 def wording(text: Column) -> Column:
-    """The text with 0 for each number."""
-    return F.regexp_replace(text, NUMBER, "0")
+    """The text with 0 for each number, or as it is if it is mostly numbers."""
+
+    def varied(plain: Column) -> Column:
+        numbers = F.length(plain) - F.length(F.replace(plain, F.lit("0"), F.lit("")))
+        words = F.length(F.translate(plain, "0 \t.,;:|/+-%()", ""))
+        return F.when((numbers <= WIDEST) & (words >= LEAST_WORDING), plain).otherwise(text)
+
+    return F.when(text.rlike("[0-9]"), with_value(F.regexp_replace(text, NUMBER, "0"), varied)).otherwise(text)
 
 
 def line_leaves(text: Column) -> Column:
     """Hashes of a line's wording without one field each, or of all its wording if it is short or mostly numbers."""
 
     def of_tokens(tokens: Column) -> Column:
-        width = F.ceil(F.size(tokens) / FIELDS).cast("int")
+        width = F.least(F.lit(WIDEST), F.floor(F.size(tokens) / 4)).cast("int")
         fields = F.transform(F.sequence(F.lit(0), F.floor((F.size(tokens) - 1) / width).cast("int")), lambda i: F.xxhash64(i, F.slice(tokens, i * width + 1, width)))
         words = F.size(F.filter(tokens, lambda token: F.translate(token, "0123456789.,:;/|%()+-", "") != ""))
         return F.when(words >= LEAST_VARIABLE, with_value(fields, lambda fields: without_one(fields, F.size(tokens)))).otherwise(F.array(F.xxhash64(tokens)))

@@ -190,6 +190,13 @@ def test_passages_recur_wherever_they_stand_in_a_line(spark):
     assert without_templates(spark, [passage, f"{start} {passage} {end}"]) == [passage, f"{start} {end}"]
 
 
+def test_lines_with_different_data_stay(spark):
+    rng = random.Random(10)
+    start, end = sentence(rng, 20), sentence(rng, 20)
+    texts = ["12 45 7 88 9", "3 4 5 6 7", f"{start} {sentence(rng, 15)} {end}", f"{start} {sentence(rng, 15)} {end}"]
+    assert without_templates(spark, texts) == texts
+
+
 def edit_distance(item, text):
     before = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
