@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
-#: Tokens of the shortest line and characters of the shortest passage within a line that can recur.
-LEAST_TOKENS = 5
+#: Characters of the shortest line and of the shortest passage within a line that can recur.
+LEAST_LINE = 10
 LEAST_PASSAGE = 40
 #: Words of the shortest line with a variable field, tokens of the widest field, and numbers that can vary in a text.
 LEAST_VARIABLE = 8
@@ -32,6 +32,8 @@ LEAST_WORDING = 20
 BORDER = r"(?=[\s\u0e00-\uffef\x{20000}-\x{3ffff}])(?<=[.!?](?=\s)|[。！？])"
 #: A number, date or time.
 NUMBER = "[0-9]+(?:[-:./,][0-9]+)*"
+#: Characters of scripts that set no spaces between words.
+UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\x{20000}-\x{3ffff}])"
 
 
 def with_value(value: Column, result: Callable[[Column], Column]) -> Column:
@@ -63,7 +65,8 @@ def line_leaves(text: Column) -> Column:
         combined = F.aggregate(fields, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
         return with_value(combined, lambda every: F.transform(fields, lambda field, i: F.xxhash64(count, i, every.bitwiseXOR(field))))
 
-    return with_value(F.split(text, " "), of_tokens)
+    spaced = F.when(text.rlike(UNSPACED), F.trim(F.regexp_replace(text, UNSPACED, " $1 "))).otherwise(text)
+    return with_value(F.split(spaced, " "), of_tokens)
 
 
 def passage(sentences: Column, sentence: Column, i: Column) -> Column:
@@ -79,7 +82,7 @@ def places(docs: DataFrame, column: str) -> DataFrame:
     A whole line has -1 for its first sentence.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(column, "\n")).alias("line", "text"))
-    lines = lines.where(F.size(F.split("text", " ")) >= LEAST_TOKENS)
+    lines = lines.where(F.length(F.trim("text")) >= LEAST_LINE)
     lines = lines.select("doc_id", "line", F.explode(F.array(F.struct("text", F.split("text", BORDER).alias("sentences")))).alias("part")).select("doc_id", "line", "part.*")
     whole = F.struct(F.lit(-1).alias("sentence"), F.lit(1).alias("n"), with_value(wording(F.trim("text")), line_leaves).alias("leaves"))
     passages = F.transform(F.transform("sentences", lambda sentence, i: passage(F.col("sentences"), sentence, i)), lambda p, i: F.when(

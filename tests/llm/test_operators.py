@@ -197,6 +197,11 @@ def test_lines_with_different_data_stay(spark):
     assert without_templates(spark, texts) == texts
 
 
+def test_short_lines_and_unspaced_scripts_recur(spark):
+    chinese = "本网站的所有内容均受版权保护未经许可不得转载"
+    assert without_templates(spark, [f"one\n{chinese}\nAll rights reserved", f"two\n{chinese}\nAll rights reserved"]) == [f"one\n{chinese}\nAll rights reserved", "two"]
+
+
 def edit_distance(item, text):
     before = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
