@@ -19,8 +19,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines of recurring templates. A document that had no other lines goes."""
-    kept = line_templates.drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    """Documents without lines of recurring templates. A document that had no other lines goes.
+
+    Near copies keep the lines that only they share: the next stage compares them whole.
+    """
+    kept = line_templates.drop_recurring_lines(docs, keep_near_copies=True).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

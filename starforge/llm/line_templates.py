@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.near_duplicates import components
 from starforge.session import checkpoint_root
 
 #: Characters of the shortest line and of the shortest passage within a line that can recur.
@@ -92,7 +93,15 @@ def places(docs: DataFrame, column: str) -> DataFrame:
     return found.select("doc_id", "line", "place.*")
 
 
-def recurring_sentences(docs: DataFrame, column: str = "text") -> DataFrame:
+def near_copies(later: DataFrame, reached: DataFrame) -> DataFrame:
+    """doc_id and component of documents most of whose lines and passages stand first in one other document."""
+    sizes = reached.groupBy("doc_id").agg(F.count("*").alias("size"))
+    shared = later.where("doc_id != first.doc_id").select("doc_id", F.col("first.doc_id").alias("other"), "line", "sentence", "n").distinct()
+    shared = shared.groupBy("doc_id", "other").agg(F.count("*").alias("shared"))
+    return components(shared.join(sizes, "doc_id").where("2 * shared > size").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
+
+
+def recurring_sentences(docs: DataFrame, column: str = "text", keep_near_copies: bool = False) -> DataFrame:
     """doc_id, line and the sorted positions, from 0, of the sentences to drop, for lines that have any; -1 for a whole line."""
     checkpoint_root(docs.sparkSession)
     reached = places(docs, column).checkpoint()
@@ -100,6 +109,12 @@ def recurring_sentences(docs: DataFrame, column: str = "text") -> DataFrame:
     place = F.struct("doc_id", "line", "sentence")
     templates = by_leaf.groupBy("leaf").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min(place).alias("first"))
     later = by_leaf.join(templates.where("first_doc < last_doc").select("leaf", "first"), "leaf").where(place > F.col("first"))
+    if keep_near_copies:
+        later = later.checkpoint()
+        found = near_copies(later, reached)
+        for side, doc in (("own", "doc_id"), ("other", "first.doc_id")):
+            later = later.join(found.select(F.col("doc_id").alias("copy"), F.col("component").alias(side)), F.col(doc) == F.col("copy"), "left").drop("copy")
+        later = later.where(F.coalesce("own", "doc_id") != F.coalesce("other", "first.doc_id"))
     sentences = later.select("doc_id", "line", F.explode(F.sequence("sentence", F.col("sentence") + F.col("n") - 1)).alias("sentence"))
     return sentences.groupBy("doc_id", "line").agg(F.array_sort(F.collect_set("sentence")).alias("sentences"))
 
@@ -110,14 +125,15 @@ def spread(items: Column, position, value, missing: Column) -> Column:
     return F.flatten(F.transform(items, lambda item, i: F.concat(F.array_repeat(missing, position(item) - before(i) - 1), F.array(value(item)))))
 
 
-def drop_recurring_lines(docs: DataFrame, column: str = "text") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, column: str = "text", keep_near_copies: bool = False) -> DataFrame:
     """The documents without recurring lines and passages, all their columns kept, and n_dropped, the number of lines
     gone or shortened.
 
-    A null or empty text stays as it is, and so does a document with a null id. Rows with equal id
+    With `keep_near_copies`, documents that share most of their lines keep what only they share, so that they can still be
+    recognised as copies. A null or empty text stays as it is, and so does a document with a null id. Rows with equal id
     count as one document.
     """
-    dropped = recurring_sentences(docs, column)
+    dropped = recurring_sentences(docs, column, keep_near_copies)
     whole_line = F.get("sentences", F.lit(0)) == -1
     goes = F.when(whole_line, F.array().cast("array<boolean>")).otherwise(spread(F.col("sentences"), lambda s: s, lambda s: F.lit(True), F.lit(False)))
     lines = dropped.select("doc_id", "line", goes.alias("goes")).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("line", "goes"))).alias("lines"))

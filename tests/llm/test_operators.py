@@ -202,6 +202,13 @@ def test_short_lines_and_unspaced_scripts_recur(spark):
     assert without_templates(spark, [f"one\n{chinese}\nAll rights reserved", f"two\n{chinese}\nAll rights reserved"]) == [f"one\n{chinese}\nAll rights reserved", "two"]
 
 
+def test_near_copies_stay_whole_where_asked(spark):
+    rng = random.Random(11)
+    lines, shared = [sentence(rng, 15) for _ in range(8)], sentence(rng, 16)
+    texts = [f"{sentence(rng, 15)}\n{sentence(rng, 15)}\n{shared}", "\n".join([*lines, shared]), "\n".join([*lines[:7], sentence(rng, 15), shared])]
+    assert without_templates(spark, texts, keep_near_copies=True) == [texts[0], *(text.removesuffix(f"\n{shared}") for text in texts[1:])]
+
+
 def edit_distance(item, text):
     before = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
