@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from starforge.llm.crf import fit, forward_backward
 from starforge.llm.text import WHITESPACE, mix, small_batches, text_bytes, word_hashes
 
-#: Texts to learn from, about, and the words taken from each.
-SAMPLE = 1000
+#: Texts of each language to learn from, about, and the words taken from each.
+SAMPLE = 500
 STRETCH = 60
 STEPS = 30
 
@@ -107,10 +107,11 @@ def word_scores(model: LanguageModel) -> WordScores:
 
 
 def fit_language(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learns from stretches of about `sample` documents with a lang and a text, picked by a hash of their ids."""
+    """Learns from stretches of about `sample` documents of each lang, picked by a hash; of all if a lang has fewer."""
     known = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    share = min(1.0, sample / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    picked = known.join(sizes, "lang").where(place * F.col("size") < sample).select("doc_id", "lang", "text")
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

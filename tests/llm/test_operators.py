@@ -259,6 +259,11 @@ def test_quality_and_language_hold_on_unseen_texts(spark, small_dir, docs, none)
     assert language.detect_language(none, voices).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    texts = [(i, "rare" if i % 500 == 7 else "common", ("zu wo ki " if i % 500 == 7 else "the old river ") * 5) for i in range(3000)]
+    assert language.fit_language(spark.createDataFrame(texts, "doc_id long, lang string, text string"), 40).languages == ("common", "rare")
+
+
 def test_batches_of_text_keep_every_row():
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 10, None, "", "b" * 30, "c"]})
     from starforge.llm.text import small_batches
