@@ -69,22 +69,24 @@ def encode(docs: DataFrame, ranks: str, column: str = "text") -> DataFrame:
             texts = [own_part(t or "", n) if n is not None else t or "" for t, n in zip(batch.column("text").to_pylist(), numbers)]
             ids = [np.array(encoding.encode_ordinary(text), "<u4").tobytes() for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("chunk"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "chunk", "n_tokens", "ids"],
+                [batch.column("doc_id"), batch.column("digest"), batch.column("chunk"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "digest", "chunk", "n_tokens", "ids"],
             )
 
     docs = docs.select("doc_id", F.col(column).alias("text"))
     cut = F.coalesce((F.length("text") > CHUNK) & ~F.col("text").rlike(f"[{SPACE}]{{{LONGEST_WORD}}}|[^{SPACE}]{{{LONGEST_WORD}}}"), F.lit(False))
-    whole = docs.where(~cut).select("doc_id", F.lit(None).cast("int").alias("chunk"), "text")
+    whole = docs.where(~cut).select("doc_id", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("int").alias("chunk"), "text")
     size = F.lit(CHUNK + 2 * LONGEST_WORD + 2)
-    chunks = docs.where(cut).select("doc_id", "text", F.explode(F.sequence(F.lit(0), ((F.length("text") - 1) / CHUNK).cast("int"))).alias("chunk"))
-    chunks = chunks.select("doc_id", "chunk", F.substring("text", F.greatest(F.col("chunk") * CHUNK, F.lit(1)), size).alias("text"))
-    schema = "doc_id long, chunk int, n_tokens long, ids binary"
-    parts = F.array_sort(F.collect_list(F.struct("chunk", F.hex("ids").alias("ids"))))
-    stitched = chunks.repartition("doc_id", "chunk").mapInArrow(encoded, schema).groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.unhex(F.array_join(F.transform(parts, lambda p: p.ids), "")).alias("ids")
+    chunks = docs.where(cut).select("doc_id", F.sha2("text", 256).alias("digest"), "text", F.explode(F.sequence(F.lit(0), ((F.length("text") - 1) / CHUNK).cast("int"))).alias("chunk"))
+    chunks = chunks.select("doc_id", "digest", "chunk", F.substring("text", F.greatest(F.col("chunk") * CHUNK, F.lit(1)), size).alias("text"))
+    schema = "doc_id long, digest string, chunk int, n_tokens long, ids binary"
+    # Rows with equal id and text have equal chunks: these are joined once, and the result is repeated for each row.
+    parts = F.array_sort(F.collect_set(F.struct("chunk", F.hex("ids").alias("ids"))))
+    stitched = chunks.repartition("doc_id", "digest", "chunk").mapInArrow(encoded, schema).groupBy("doc_id", "digest").agg(
+        F.count_if(F.col("chunk") == 0).cast("int").alias("rows"), F.unhex(F.array_join(F.transform(parts, lambda p: p.ids), "")).alias("ids")
     )
-    return whole.mapInArrow(encoded, schema).drop("chunk").unionByName(stitched)
+    stitched = stitched.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.explode(F.sequence(F.lit(1), "rows")).alias("row"))
+    return whole.mapInArrow(encoded, schema).drop("digest", "chunk").unionByName(stitched.drop("row"))
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -80,6 +80,14 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(docs, none):
     assert byte_bpe.encode(none, path).count() == 0
 
 
+def test_long_rows_with_equal_ids_stay_apart(spark):
+    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    rows = [(None, LONG), (None, LONG), (None, LONG + " other"), (1, LONG), (1, LONG + " end")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, bytes(r.decoded).decode()) for r in byte_bpe.decode(byte_bpe.encode(table, path), path).collect()]
+    assert sorted(found, key=str) == sorted(rows, key=str)
+
+
 def test_license_phrases_match_a_plain_search(docs, none):
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     for row in licenses.scan_licenses(docs).collect():
