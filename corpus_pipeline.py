@@ -28,9 +28,14 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, that with the smallest id, and all documents with a null id.
+
+    Of rows with equal id and text, one stays.
+    """
+    kept = near_duplicates.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("__rows")).checkpoint()
+    single = docs.join(kept.where("__rows = 1"), "doc_id", "left_semi").select(docs.columns)
+    repeated = docs.join(kept.where("__rows > 1"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

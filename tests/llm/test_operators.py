@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starforge.llm import byte_bpe, decontamination, language, licenses, line_templates, near_duplicates, quality, sharding, token_counts, top_k
 
 WORDS = "the of and river stone light under over many small birds sing while rain falls on old green hills".split()
@@ -272,6 +273,13 @@ def test_rare_languages_are_learned(spark):
     assert language.fit_language(spark.createDataFrame(texts, "doc_id long, lang string, text string"), 40).languages == ("common", "rare")
 
 
+def test_rows_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(None, "no id here"), (None, "no id here"), (1, "one and the same text"), (1, "one and the same text"), (2, "a text of its own")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()]
+    assert sorted(found, key=str) == sorted([*rows[:3], rows[4]], key=str)
+
+
 def test_batches_of_text_keep_every_row():
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 10, None, "", "b" * 30, "c"]})
     from starforge.llm.text import small_batches
