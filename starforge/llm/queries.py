@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_bpe, decontamination, language, licenses, line_templates, near_duplicates, quality, sharding, token_counts, top_k
+from starforge.llm import byte_bpe, centroids, decontamination, language, licenses, line_templates, near_duplicates, periodic_runs
+from starforge.llm import quality, sharding, suffix_repeats, token_counts, top_k
 
 TOKEN_LIMIT = 2048
 GOOD = 0.7
 SHARDS = 24
+DIMENSIONS = 64
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +29,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def text_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of each document, whether they exceed the context length, and the characters that fit it."""
+    """Tokens of each document, and whether they exceed the context length."""
     counted = token_counts.token_prefixes(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
@@ -89,3 +91,36 @@ def documents_without_templates(spark: SparkSession, data_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents hold, with their places and edits."""
     return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest run, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.collapse_runs(docs)
+    # The longest run, of equally long ones that with the smallest start, then period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("shorter"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    found = found.select("*", longest.alias("longest"), F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("").alias("listed"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.shorter")).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one holds, and a digest of the rest."""
+    found = suffix_repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids to each embedding after three rounds, with the inertia and a digest of the centroid."""
+    vectors = top_k.quantised(table(spark, data_dir, "embeddings").where(F.size("embedding") == DIMENSIONS), DIMENSIONS)
+    found = centroids.cluster_vectors(vectors, 16, 3)
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
