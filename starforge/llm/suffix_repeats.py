@@ -5,15 +5,16 @@ sorted by recursion, and the remaining suffixes are merged in. Adjacent suffixes
 WIDTH bytes hold the same string. The recursion ends where a name spans WIDTH bytes, since no later byte matters.
 
 The work is dealt by anchors. The anchor of a string of WIDTH bytes is the one of its GRAM-byte sequences with the smallest
-hash, so equal strings have equal anchors wherever they stand. First only anchors travel, to find those of several
-documents. Then the pieces of text around these travel to their anchor's task, which sorts their suffixes. Documents that
-one task reads together settle what they share among themselves, and a single row of theirs travels for it. A passage that a
-third of all documents hold is therefore no large group anywhere.
+hash, so equal strings have equal anchors wherever they stand. The strings around one anchor form a piece of text. At first
+only hashes of anchors and pieces travel: a piece that a smaller id also has is repeated as a whole. Only where an anchor
+has different pieces do these travel, once each, to a task that sorts their suffixes. Documents that one task reads together
+settle equal pieces among themselves, so a passage that a third of all documents hold is no large group anywhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.near_duplicates import whole_blocks
-from starforge.llm.text import mix, small_batches, text_bytes
+from starforge.llm.text import mix, powers_of, small_batches, text_bytes
 
 #: Bytes of the shortest string that counts as repeated, and of an anchor.
 WIDTH = 50
 GRAM = 16
-#: Bytes of text whose documents settle shared strings among themselves.
-BLOCK = 1 << 21
+#: Bytes of text whose documents settle equal pieces among themselves.
+BLOCK = 1 << 18
 
-ANCHORS = "anchor long, doc_id long, version long, settled boolean"
+_BASE = 0xD1B54A32D192ED03
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+ASKED = "anchor long, piece long, doc_id long, version long, repeated boolean"
 PIECES = "block long, piece binary, doc_id long, version long, start long, end long"
 SPANS = "doc_id long, version long, start long, end long"
 KEPT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -58,13 +62,14 @@ def suffix_order(values: np.ndarray, depth: int) -> np.ndarray:
         return values[places] * size + ranks[places + 1]
 
     def by_two(places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(heads, values[places] * base + values[places + 1]) * size + ranks[places + 2]
+        pairs = values[places] * base + values[places + 1]
+        return (pairs if heads is None else np.searchsorted(heads, pairs)) * size + ranks[places + 2]
 
     rest = np.arange(0, n, 3)
     rest = rest[np.argsort(by_one(rest), kind="stable")]
     sample = sample[order]
     sample = sample[sample < n]
-    heads = np.unique(values[:n] * base + values[1 : n + 1])
+    heads = np.sort(values[:n] * base + values[1 : n + 1]) if base * base * size >= 1 << 62 else None
     smaller = np.where(sample % 3 == 1, np.searchsorted(by_one(rest), by_one(sample)), np.searchsorted(by_two(rest), by_two(sample)))
     merged = np.full(n, -1)
     merged[np.arange(len(sample)) + np.maximum.accumulate(smaller)] = sample
@@ -72,15 +77,29 @@ def suffix_order(values: np.ndarray, depth: int) -> np.ndarray:
     return merged
 
 
-def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, text, start and end of each piece: a stretch of strings of WIDTH bytes with one anchor. Pieces of a text overlap."""
-    empty = np.zeros(0, np.int64)
+@dataclass
+class Pieces:
+    """Stretches of strings of WIDTH bytes with one anchor: hashes of anchor and bytes, text, start and end. Those of a text overlap."""
+
+    anchor: np.ndarray
+    piece: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    def taken(self, rows: np.ndarray) -> Pieces:
+        return Pieces(*(getattr(self, field.name)[rows] for field in fields(self)))
+
+
+def anchored(data: np.ndarray, offsets: np.ndarray) -> Pieces:
+    """The pieces of the texts, in order."""
     if len(data) < WIDTH:
-        return empty, empty, empty, empty
+        return Pieces(*[np.zeros(0, np.int64)] * 5)
     codes = data.astype(np.uint64)
     for width in (1, 2, 4):
         codes = codes[:-width] | codes[width:] << np.uint64(8 * width)
-    lowest = mix(mix(codes[:-8]) + codes[8:])
+    codes = mix(codes)
+    lowest = mix(codes[:-8] + np.uint64(3) * codes[8:])
     width, wanted = 1, WIDTH - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -90,55 +109,55 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     text = np.repeat(np.arange(len(counts)), counts)
     starts = np.arange(len(text)) + np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts)
     lowest = lowest[starts]
-    new = np.flatnonzero(np.concatenate([[True], (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])])) if len(text) else empty
-    last = np.append(new[1:], len(text)) - 1
-    return lowest[new].view(np.int64), text[new], starts[new], starts[last] + WIDTH
-
-
-def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else column.to_numpy()
-
-
-def anchors_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of each document that others of its block share, settled, and each anchor of the block once."""
+    new = np.ones(len(text), bool)
+    new[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])
+    new = np.flatnonzero(new)
+    start, end = starts[new], starts[np.append(new[1:], len(text))[: len(new)] - 1] + WIDTH
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers_of(_BASE, len(codes)), out=sums[1:])
+    piece = mix((sums[end - 7] - sums[start]) * powers_of(_INVERSE, len(codes))[start] + (end - start).astype(np.uint64))
+    return Pieces(lowest[new].view(np.int64), piece.view(np.int64), text[new], start, end)
+
+
+def asked_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different pieces of each document. One that a smaller id of its block also has is repeated and asks no further."""
     for batch in small_batches(batches, size=BLOCK):
-        anchors, text, _, _ = anchored(*text_bytes(batch.column("text")))
-        order = np.lexsort((text, anchors))
-        anchors, text = anchors[order], text[order]
-        single = np.ones(len(anchors), bool)
-        single[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-        anchors, text = anchors[single], text[single]
-        first = np.ones(len(anchors), bool)
-        first[1:] = anchors[1:] != anchors[:-1]
-        shared = ~first
-        shared[:-1] |= ~first[1:]
-        rows = np.concatenate([np.flatnonzero(first), np.flatnonzero(shared)])
-        settled = np.arange(len(rows)) >= first.sum()
-        rows, settled = (values[np.argsort(text[rows], kind="stable")] for values in (rows, settled))
-        columns = [pa.array(anchors[rows]), *(batch.column(c).take(pa.array(text[rows])) for c in ("doc_id", "version")), pa.array(settled)]
-        yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "version", "settled"])
+        found = anchored(*text_bytes(batch.column("text")))
+        ids = batch.column("doc_id").to_numpy()[found.text]
+        order = np.lexsort((found.text, ids, found.piece))
+        found, ids = found.taken(order), ids[order]
+        new = np.ones(len(order), bool)
+        new[1:] = found.piece[1:] != found.piece[:-1]
+        repeated = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+        single = new.copy()
+        single[1:] |= found.text[1:] != found.text[:-1]
+        rows = np.flatnonzero(single)
+        rows = rows[np.argsort(found.text[rows], kind="stable")]
+        found, repeated = found.taken(rows), repeated[rows]
+        anchor = np.where(repeated, found.piece ^ mix(ids[rows].astype(np.uint64)).view(np.int64), found.anchor)
+        columns = [pa.array(anchor), pa.array(found.piece), *(batch.column(c).take(pa.array(found.text)) for c in ("doc_id", "version")), pa.array(repeated)]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc_id", "version", "repeated"])
+
+
+def listed(found: Pieces, lists: pa.ListArray) -> np.ndarray:
+    """Whether each piece is in its text's list."""
+    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    own = lambda piece, text: piece ^ mix(text.astype(np.uint64) + np.uint64(1)).view(np.int64)
+    return np.isin(own(found.piece, found.text), own(lists.flatten().to_numpy(), row))
 
 
 def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces around the shared anchors of each document. A piece that a smaller id of the block also has is repeated, and goes on without its bytes."""
+    """The places of each document's repeated pieces, and its open pieces with their bytes."""
     for batch in small_batches(batches, size=BLOCK):
         data, offsets = text_bytes(batch.column("text"))
-        anchors, text, start, end = anchored(data, offsets)
-        shared = batch.column("anchors")
-        owner = mix(np.repeat(np.arange(batch.num_rows), np.diff(shared.offsets.to_numpy())).astype(np.uint64) + np.uint64(1))
-        use = np.isin(anchors.view(np.uint64) ^ mix(text.astype(np.uint64) + np.uint64(1)), shared.flatten().to_numpy().view(np.uint64) ^ owner)
-        anchors, text, start, end = anchors[use], text[use], start[use], end[use]
-        ids, whole = numbers(batch.column("doc_id")), data.tobytes()
-        order = np.argsort(ids[text], kind="stable")
-        anchors, text, start, end = anchors[order], text[order], start[order], end[order]
-        first: dict[bytes, int] = {}
-        pieces: list[bytes | None] = []
-        for doc_id, a, b in zip(ids[text].tolist(), start.tolist(), end.tolist()):
-            piece = whole[a:b]
-            pieces.append(piece if first.setdefault(piece, doc_id) == doc_id else None)
-        blocks = np.where([piece is None for piece in pieces], mix(start.astype(np.uint64)).view(np.int64), anchors) if pieces else anchors
-        columns = [pa.array(blocks), pa.array(pieces, pa.binary()), *(batch.column(c).take(pa.array(text)) for c in ("doc_id", "version"))]
-        columns += [pa.array(start - offsets[text]), pa.array(end - offsets[text])]
+        found = anchored(data, offsets)
+        repeated, unsettled = (listed(found, batch.column(c)) for c in ("repeated", "unsettled"))
+        found, unsettled = found.taken(repeated | unsettled), unsettled[repeated | unsettled]
+        whole = data.tobytes()
+        pieces = [whole[a:b] if sent else None for a, b, sent in zip(found.start.tolist(), found.end.tolist(), unsettled.tolist())]
+        block = np.where(unsettled, found.anchor, found.piece ^ mix(found.start.astype(np.uint64)).view(np.int64))
+        columns = [pa.array(block), pa.array(pieces, pa.binary()), *(batch.column(c).take(pa.array(found.text)) for c in ("doc_id", "version"))]
+        columns += [pa.array(found.start - offsets[found.text]), pa.array(found.end - offsets[found.text])]
         yield pa.RecordBatch.from_arrays(columns, ["block", "piece", "doc_id", "version", "start", "end"])
 
 
@@ -228,17 +247,22 @@ def remove_repeats(docs: DataFrame, column: str = "text") -> DataFrame:
     on the input. Rows with equal ids leave each other alone. A row with a null id stays whole, and others do not lose what
     it holds. A null text counts as empty. Other columns of `docs` are ignored.
     """
-    docs = docs.select("doc_id", F.col(column).alias("text"), F.coalesce(F.xxhash64(column), F.lit(0)).alias("version"))
+    # Without a needless alias both joins below read one shuffle of the texts.
+    text = F.col("text") if column == "text" else F.col(column).alias("text")
+    docs = docs.select("doc_id", text).withColumn("version", F.coalesce(F.xxhash64("text"), F.lit(0)))
     known, key = docs.where("doc_id is not null"), ["doc_id", "version"]
 
-    anchors = known.select(*key, "text").mapInArrow(anchors_of, ANCHORS).withColumn("by_itself", F.when(F.col("settled"), F.col("doc_id")))
-    asked = Window.partitionBy("anchor", "by_itself")
-    anchors = anchors.select("*", F.min("doc_id").over(asked).alias("first"), F.max("doc_id").over(asked).alias("last"))
-    shared = anchors.where("settled or first < last").groupBy(*key).agg(F.collect_set("anchor").alias("anchors"))
+    asked, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "piece")
+    bounds = [bound(c).over(asked).alias(f"{name}_{c}") for c in ("piece", "doc_id") for name, bound in (("first", F.min), ("last", F.max))]
+    answers = known.select(*key, "text").mapInArrow(asked_of, ASKED).select("*", *bounds)
+    answers = answers.withColumn("repeated", F.col("repeated") | (F.col("doc_id") > F.min("doc_id").over(same)))
+    answers = answers.where("repeated or first_piece < last_piece and first_doc_id < last_doc_id").select(*key, "piece", "repeated")
+    lists = [F.collect_set(F.when(which, F.col("piece"))).alias(name) for which, name in ((F.col("repeated"), "repeated"), (~F.col("repeated"), "unsettled"))]
+    answers = answers.repartition(*key).groupBy(*key).agg(*lists)
 
-    pieces = known.join(shared, key).select(*key, "text", "anchors").mapInArrow(pieces_of, PIECES)
+    pieces = known.join(answers, key).select(*key, "text", "repeated", "unsettled").mapInArrow(pieces_of, PIECES)
     spans = pieces.repartition("block").sortWithinPartitions("block").mapInArrow(repeated_spans, SPANS)
-    spans = spans.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.repartition(*key).groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = known.join(spans, key, "left").select("doc_id", "text", "spans")
     whole = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<struct<start: long, end: long>>").alias("spans"))
     return found.unionByName(whole).mapInArrow(without_spans, KEPT)

@@ -26,9 +26,12 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 @lru_cache
@@ -41,7 +44,7 @@ def _byte_values() -> np.ndarray:
 _powers: dict[int, np.ndarray] = {}
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
     if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, BLOCK + 4096), base, np.uint64)
         steps[0] = 1
@@ -93,8 +96,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> Iter
         end[edges - 1] = word[edges - 1]
         begin, end = np.flatnonzero(begin), np.flatnonzero(end) + 1
         sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_byte_values()[block] * _powers_of(_BASE, len(block)), out=sums[1:])
-        yield begin + low, end + low, mix((sums[end] - sums[begin]) * _powers_of(_INVERSE, len(block))[begin])
+        np.cumsum(_byte_values()[block] * powers_of(_BASE, len(block)), out=sums[1:])
+        yield begin + low, end + low, mix((sums[end] - sums[begin]) * powers_of(_INVERSE, len(block))[begin])
         low = high
 
 
