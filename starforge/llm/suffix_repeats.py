@@ -147,17 +147,22 @@ def listed(found: Pieces, lists: pa.ListArray) -> np.ndarray:
 
 
 def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of each document's repeated pieces, and its open pieces with their bytes."""
+    """The spans of each document that its repeated pieces cover, and its unsettled pieces with their bytes."""
     for batch in small_batches(batches, size=BLOCK):
         data, offsets = text_bytes(batch.column("text"))
         found = anchored(data, offsets)
-        repeated, unsettled = (listed(found, batch.column(c)) for c in ("repeated", "unsettled"))
-        found, unsettled = found.taken(repeated | unsettled), unsettled[repeated | unsettled]
+        own, unsettled = (found.taken(listed(found, batch.column(c))) for c in ("repeated", "unsettled"))
+        new = np.ones(len(own.text), bool)
+        new[1:] = (own.text[1:] != own.text[:-1]) | (own.start[1:] > own.end[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(new))[: len(first)] - 1
         whole = data.tobytes()
-        pieces = [whole[a:b] if sent else None for a, b, sent in zip(found.start.tolist(), found.end.tolist(), unsettled.tolist())]
-        block = np.where(unsettled, found.anchor, found.piece ^ mix(found.start.astype(np.uint64)).view(np.int64))
-        columns = [pa.array(block), pa.array(pieces, pa.binary()), *(batch.column(c).take(pa.array(found.text)) for c in ("doc_id", "version"))]
-        columns += [pa.array(found.start - offsets[found.text]), pa.array(found.end - offsets[found.text])]
+        pieces = [None] * len(first) + [whole[a:b] for a, b in zip(unsettled.start.tolist(), unsettled.end.tolist())]
+        spread = own.piece[first] ^ mix(own.start[first].astype(np.uint64)).view(np.int64)
+        block, text = np.concatenate([spread, unsettled.anchor]), np.concatenate([own.text[first], unsettled.text])
+        start, end = np.concatenate([own.start[first], unsettled.start]), np.concatenate([own.end[last], unsettled.end])
+        columns = [pa.array(block), pa.array(pieces, pa.binary()), *(batch.column(c).take(pa.array(text)) for c in ("doc_id", "version"))]
+        columns += [pa.array(start - offsets[text]), pa.array(end - offsets[text])]
         yield pa.RecordBatch.from_arrays(columns, ["block", "piece", "doc_id", "version", "start", "end"])
 
 
