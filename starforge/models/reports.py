@@ -1,4 +1,4 @@
-"""Reports for data owners: revisions, gaps, retention, churn, missing songs and broken references."""
+"""Reports for data owners: revisions, gaps, retention, churn, missing and misspelt songs and broken references."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.time import epoch_to_timestamp
 from starforge.models.music import play_events, plays
+from starforge.operators.spelling import closest_pairs
 
 DAY_MS = 86_400_000
 
@@ -168,3 +169,19 @@ SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_
 FROM {table}"""
     for table, column, target, key in FOOTBALL_REFERENCES
 )
+
+
+def misspelt_plays(log: DataFrame, song_raw: DataFrame) -> DataFrame:
+    """Catalogue songs within two letters of the plays that have none, the nearest ones for each, with the number of plays.
+
+    Texts are compared in lower case without leading and trailing spaces.
+    """
+    def plain(c: str):
+        return F.trim(F.lower(c))
+
+    known = song_raw.select(plain("artist_name").alias("catalogue_artist"), plain("title").alias("catalogue_title")).distinct()
+    played = play_events(log.where("artist is not null and song is not null"))
+    played = played.groupBy(plain("artist").alias("artist"), plain("song").alias("song")).agg(F.count("*").alias("plays"))
+    unknown = played.join(known, (F.col("artist") == F.col("catalogue_artist")) & (F.col("song") == F.col("catalogue_title")), "left_anti")
+    found = closest_pairs(unknown, known, ("artist", "song"), ("catalogue_artist", "catalogue_title"))
+    return found.select("artist", "song", "catalogue_artist", "catalogue_title", "edits", "plays")

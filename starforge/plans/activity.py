@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.models import activity
+from starforge.models import activity, listening
 from starforge.session import configure
 from starforge.sources.tables import read_table
 
@@ -51,3 +51,24 @@ def approx_session_play_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def catalogue_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.catalogue_match_rate(_log(spark, data_dir), read_table(spark, data_dir, "song_data"))
+
+
+def song_at_thumbs_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.song_at_thumbs_up(_log(spark, data_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.peak_concurrent_sessions(_log(spark, data_dir))
+
+
+def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions on the way from an advert to buying an upgrade."""
+    return listening.page_paths(_log(spark, data_dir), ("Roll Advert", "Upgrade", "Submit Upgrade"))
+
+
+def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.related_artists(_log(spark, data_dir))
+
+
+def play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.play_totals(_log(spark, data_dir))

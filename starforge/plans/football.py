@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.models import football
+from starforge.models import football, standings
 from starforge.operators.quality import null_profile as profile_missing
 from starforge.session import configure
 from starforge.sources.tables import read_table
@@ -75,3 +75,11 @@ def competition_goal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_scorers_by_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     return football.top_scorers_by_competition(_t(spark, data_dir, "appearances"), _t(spark, data_dir, "games"))
+
+
+def club_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.club_strength(_t(spark, data_dir, "games"))
+
+
+def league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.league_tables(_t(spark, data_dir, "games"), _t(spark, data_dir, "competitions"))

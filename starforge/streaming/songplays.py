@@ -24,8 +24,9 @@ USERS_VERSIONED = ("user_id int, first_name string, last_name string, gender str
                    "ts bigint, session_id bigint, item_in_session bigint")
 
 
-def _log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LOG_RECORD_SCHEMA)
+def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New log files. A damaged line fails the run before its batch is committed, so a restart after the repair reads it again."""
+    reader = spark.readStream.schema(LOG_RECORD_SCHEMA).option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(log_dir)
@@ -40,7 +41,7 @@ def incremental_songplays(spark: SparkSession, log_dir: str, songs: DataFrame, o
     whose commit log makes every batch land exactly once.
     """
     configure(spark)
-    fact = music.fact_songplays_scheduled(_log_stream(spark, log_dir, max_files_per_trigger), songs)
+    fact = music.fact_songplays_scheduled(log_stream(spark, log_dir, max_files_per_trigger), songs)
     query = (fact.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
@@ -60,7 +61,7 @@ def plays_per_hour(spark: SparkSession, log_dir: str, out: str, checkpoint: str)
     are told apart when the counts are read, not by a state that would have to end.
     """
     configure(spark)
-    events = music.plays(_log_stream(spark, log_dir)).select(
+    events = music.plays(log_stream(spark, log_dir)).select(
         "sessionId", "itemInSession", epoch_to_timestamp("ts", "ms").alias("start_time"))
     query = (events.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", checkpoint).outputMode("append")
@@ -89,7 +90,7 @@ def user_upsert(spark: SparkSession, log_dir: str, out: str, checkpoint: str) ->
         current = loads.read_current(batch.sparkSession, out, USERS_VERSIONED)
         loads.replace_with(merge_users(current, music.plays(batch)), out)
 
-    query = (_log_stream(spark, log_dir).writeStream.foreachBatch(merge)
+    query = (log_stream(spark, log_dir).writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
