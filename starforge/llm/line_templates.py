@@ -1,12 +1,12 @@
-"""Removal of lines and passages that recur across documents.
+"""Removal of lines and passages that recur across documents, by a log-template tree.
 
-A line is looked up as a whole, and so is each passage in it: the shortest run of whole sentences from any sentence on
-that is long enough. A passage is therefore found wherever it stands in a line. Both reach leaves by the hash of their
-wording. A line reaches one leaf for each short field that can be left out of it, so lines that differ in one field, such
-as a name, meet in a leaf; a few numbers are variable everywhere. A leaf that two or more documents reach is a recurring
-template. Its first place, by document id and position, stays, so that no wording is lost; the others are dropped.
+Every line descends a tree of fixed depth: first by its number of tokens, then by its leading tokens, with numbers masked.
+So does each passage in it, the shortest run of whole sentences from any sentence on that is long enough, and a passage is
+found wherever it stands in a line. Only leaves that two or more documents reach are looked into. There, lines of equal
+wording follow one template, and so do lines that differ in one short field, such as a name. The first place of a template,
+by document id and position, stays, so that no wording is lost; the others are dropped.
 
-Leaves are counted by partial aggregation, and a line meets its leaves through a join that adaptive execution can
+Leaves and templates are found by partial aggregation and stored. Places meet them in joins that adaptive execution can
 split, so a template that a third of all lines follow is not the work of one task.
 """
 
@@ -18,15 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.near_duplicates import components
-from starforge.session import checkpoint_root
+from starforge.session import run_folder
 
 #: Characters of the shortest line and of the shortest passage within a line that can recur.
 LEAST_LINE = 10
 LEAST_PASSAGE = 40
-#: Words of the shortest line with a variable field, tokens of the widest field, and numbers that can vary in a text.
-LEAST_VARIABLE = 8
-WIDEST = 4
-#: Characters besides numbers and punctuation that a text needs for its numbers to vary.
+#: Leading tokens that lines of a leaf have in common.
+LEADING = 2
+#: Tokens of lines in which a field can vary, and fields that such a line is cut into.
+VARIABLE = (8, 24)
+FIELDS = 6
+#: Numbers that can vary in a text, and characters besides numbers and punctuation that it needs for that.
+MOST_NUMBERS = 4
 LEAST_WORDING = 20
 
 #: Where a sentence ends within a line. What can follow is tested first, since that rules out most places.
@@ -37,39 +40,6 @@ NUMBER = "[0-9]+(?:[-:./,][0-9]+)*"
 UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\x{20000}-\x{3ffff}])"
 
 
-def with_value(value: Column, result: Callable[[Column], Column]) -> Column:
-    """The result for a value that is computed once, however often the result uses it."""
-    return F.get(F.transform(F.array(value), result), 0)
-
-
-def wording(text: Column) -> Column:
-    """The text with 0 for each number, or as it is if it is mostly numbers."""
-
-    def varied(plain: Column) -> Column:
-        numbers = F.length(plain) - F.length(F.replace(plain, F.lit("0"), F.lit("")))
-        words = F.length(F.translate(plain, "0 \t.,;:|/+-%()", ""))
-        return F.when((numbers <= WIDEST) & (words >= LEAST_WORDING), plain).otherwise(text)
-
-    return F.when(text.rlike("[0-9]"), with_value(F.regexp_replace(text, NUMBER, "0"), varied)).otherwise(text)
-
-
-def line_leaves(text: Column) -> Column:
-    """Hashes of a line's wording without one field each, or of all its wording if it is short or mostly numbers."""
-
-    def of_tokens(tokens: Column) -> Column:
-        width = F.least(F.lit(WIDEST), F.floor(F.size(tokens) / 4)).cast("int")
-        fields = F.transform(F.sequence(F.lit(0), F.floor((F.size(tokens) - 1) / width).cast("int")), lambda i: F.xxhash64(i, F.slice(tokens, i * width + 1, width)))
-        words = F.size(F.filter(tokens, lambda token: F.translate(token, "0123456789.,:;/|%()+-", "") != ""))
-        return F.when(words >= LEAST_VARIABLE, with_value(fields, lambda fields: without_one(fields, F.size(tokens)))).otherwise(F.array(F.xxhash64(tokens)))
-
-    def without_one(fields: Column, count: Column) -> Column:
-        combined = F.aggregate(fields, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-        return with_value(combined, lambda every: F.transform(fields, lambda field, i: F.xxhash64(count, i, every.bitwiseXOR(field))))
-
-    spaced = F.when(text.rlike(UNSPACED), F.trim(F.regexp_replace(text, UNSPACED, " $1 "))).otherwise(text)
-    return with_value(F.split(spaced, " "), of_tokens)
-
-
 def passage(sentences: Column, sentence: Column, i: Column) -> Column:
     """The text of the shortest run of sentences from the i-th on that is long enough, and their number."""
     longer = lambda run, more: F.when(F.length(run.text) < LEAST_PASSAGE, F.struct(F.concat(run.text, more).alias("text"), (run.n + 1).alias("n"))).otherwise(run)
@@ -77,40 +47,78 @@ def passage(sentences: Column, sentence: Column, i: Column) -> Column:
     return F.when(F.length(sentence) >= LEAST_PASSAGE, alone).otherwise(F.aggregate(F.slice(sentences, i + 2, LEAST_PASSAGE), alone, longer))
 
 
-def places(docs: DataFrame, column: str) -> DataFrame:
-    """Each line and passage that can recur: its document, line, first sentence and number of sentences, and its leaves.
+def texts_of(docs: DataFrame, column: str) -> DataFrame:
+    """Each line and passage that can recur: its document, line, first sentence, number of sentences and text.
 
-    A whole line has -1 for its first sentence.
+    A whole line has -1 for its first sentence. A line of one sentence has no passages besides.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(column, "\n")).alias("line", "text"))
-    lines = lines.where(F.length(F.trim("text")) >= LEAST_LINE)
-    lines = lines.select("doc_id", "line", F.explode(F.array(F.struct("text", F.split("text", BORDER).alias("sentences")))).alias("part")).select("doc_id", "line", "part.*")
-    whole = F.struct(F.lit(-1).alias("sentence"), F.lit(1).alias("n"), with_value(wording(F.trim("text")), line_leaves).alias("leaves"))
-    passages = F.transform(F.transform("sentences", lambda sentence, i: passage(F.col("sentences"), sentence, i)), lambda p, i: F.when(
-        F.length(p.text) >= LEAST_PASSAGE, F.struct(i.alias("sentence"), p.n.alias("n"), F.array(F.xxhash64(with_value(F.trim(p.text), wording))).alias("leaves"))
-    ))
-    found = lines.select("doc_id", "line", F.explode(F.concat(F.array(whole), passages)).alias("place")).where("place is not null")
-    return found.select("doc_id", "line", "place.*")
+    lines = lines.where(F.length(F.trim("text")) >= LEAST_LINE).withColumn("sentences", F.split("text", BORDER))
+    whole = F.array(F.struct(F.lit(-1).alias("sentence"), F.lit(1).alias("n"), F.col("text").alias("text")))
+    runs = F.transform("sentences", lambda sentence, i: passage(F.col("sentences"), sentence, i))
+    runs = F.transform(runs, lambda run, i: F.struct(i.alias("sentence"), run.n.alias("n"), run.text.alias("text")))
+    found = lines.select("doc_id", "line", F.inline(F.when(F.size("sentences") > 1, F.concat(whole, runs)).otherwise(whole)))
+    return found.withColumn("text", F.trim("text")).where((F.col("sentence") < 0) | (F.length("text") >= LEAST_PASSAGE))
+
+
+def places(docs: DataFrame, column: str) -> DataFrame:
+    """The lines and passages with their leaf in the tree, a hash of their wording, and one of each field that can vary."""
+    rows = texts_of(docs, column)
+    rows = rows.withColumn("masked", F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", NUMBER, "0")).otherwise(F.col("text")))
+    numbers = F.length("masked") - F.length(F.replace("masked", F.lit("0"), F.lit("")))
+    worded = F.length(F.translate("masked", "0 \t.,;:|/+-%()", "")) >= LEAST_WORDING
+    rows = rows.withColumn("worded", worded).withColumn("text", F.when(F.col("worded") & (numbers <= MOST_NUMBERS), F.col("masked")).otherwise(F.col("text")))
+    unspaced = (F.octet_length("text") > F.length("text")) & F.col("text").rlike(UNSPACED)
+    rows = rows.withColumn("spaced", F.when(unspaced, F.trim(F.regexp_replace("text", UNSPACED, " $1 "))).otherwise(F.col("text")))
+    rows = rows.withColumn("count", F.length("spaced") - F.length(F.replace("spaced", F.lit(" "), F.lit(""))) + 1)
+    varies = (F.col("sentence") < 0) & F.col("worded") & F.col("count").between(*VARIABLE)
+    rows = rows.withColumn("tokens", F.when(varies, F.split("spaced", " ")))
+    border = lambda i: F.floor(F.col("count") * i / FIELDS).cast("int")
+    fields = F.array(*[F.xxhash64(F.slice("tokens", border(i) + 1, border(i + 1) - border(i))) for i in range(FIELDS)])
+    return rows.select(
+        "doc_id", "line", "sentence", "n",
+        F.xxhash64("count", F.substring_index("spaced", " ", LEADING)).alias("leaf"),
+        F.xxhash64("text").alias("wording"),
+        F.when(F.col("tokens").isNotNull(), fields).alias("fields"),
+    )
+
+
+def templates_of(fields: Column, wording: Column) -> Column:
+    """Hashes of the templates that a line may follow: its wording, and all its fields but one."""
+    every = F.get(fields, F.lit(0))
+    for i in range(1, FIELDS):
+        every = every.bitwiseXOR(F.get(fields, F.lit(i)))
+    others = [F.xxhash64(F.lit(i), every.bitwiseXOR(F.get(fields, F.lit(i)))) for i in range(FIELDS)]
+    return F.when(fields.isNull(), F.array(wording)).otherwise(F.array(wording, *others))
 
 
 def near_copies(later: DataFrame, reached: DataFrame) -> DataFrame:
     """doc_id and component of documents most of whose lines and passages stand first in one other document."""
     sizes = reached.groupBy("doc_id").agg(F.count("*").alias("size"))
-    shared = later.where("doc_id != first.doc_id").select("doc_id", F.col("first.doc_id").alias("other"), "line", "sentence", "n").distinct()
+    shared = later.where("doc_id != first.doc_id").select("doc_id", F.col("first.doc_id").alias("other"), "line", "sentence").distinct()
     shared = shared.groupBy("doc_id", "other").agg(F.count("*").alias("shared"))
     return components(shared.join(sizes, "doc_id").where("2 * shared > size").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
 
 
 def recurring_sentences(docs: DataFrame, column: str = "text", keep_near_copies: bool = False) -> DataFrame:
     """doc_id, line and the sorted positions, from 0, of the sentences to drop, for lines that have any; -1 for a whole line."""
-    checkpoint_root(docs.sparkSession)
-    reached = places(docs, column).checkpoint()
-    by_leaf = reached.select("doc_id", "line", "sentence", "n", F.explode("leaves").alias("leaf"))
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "line-templates")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    reached = stored(places(docs, column), "places")
+    several = [F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")]
+    leaves = stored(reached.groupBy("leaf").agg(*several).where("first_doc < last_doc").select("leaf"), "leaves")
+    inside = reached.join(leaves, "leaf").select("doc_id", "line", "sentence", "n", "leaf", F.explode(templates_of(F.col("fields"), F.col("wording"))).alias("template"))
+    inside = stored(inside, "inside")
     place = F.struct("doc_id", "line", "sentence")
-    templates = by_leaf.groupBy("leaf").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min(place).alias("first"))
-    later = by_leaf.join(templates.where("first_doc < last_doc").select("leaf", "first"), "leaf").where(place > F.col("first"))
+    templates = inside.groupBy("leaf", "template").agg(*several, F.min(place).alias("first")).where("first_doc < last_doc")
+    templates = stored(templates.select("leaf", "template", "first"), "templates")
+    later = inside.join(templates, ["leaf", "template"]).where(place > F.col("first"))
     if keep_near_copies:
-        later = later.checkpoint()
+        later = stored(later.select("doc_id", "line", "sentence", "n", "first"), "later")
         found = near_copies(later, reached)
         for side, doc in (("own", "doc_id"), ("other", "first.doc_id")):
             later = later.join(found.select(F.col("doc_id").alias("copy"), F.col("component").alias(side)), F.col(doc) == F.col("copy"), "left").drop("copy")
