@@ -23,28 +23,44 @@ from starforge.session import run_folder
 #: Characters of the shortest line and of the shortest passage within a line that can recur.
 LEAST_LINE = 10
 LEAST_PASSAGE = 40
+#: Sentences of a passage at most. Even those of a single letter add up to a passage by then.
+MOST_SENTENCES = 14
 #: Leading tokens that lines of a leaf have in common.
 LEADING = 2
 #: Tokens of lines in which a field can vary, and fields that such a line is cut into.
 VARIABLE = (8, 24)
 FIELDS = 6
-#: Numbers that can vary in a text, and characters besides numbers and punctuation that it needs for that.
+#: Numbers that can vary in a text, and characters besides numbers and spaces that it needs for that.
 MOST_NUMBERS = 4
 LEAST_WORDING = 20
 
-#: Where a sentence ends within a line. What can follow is tested first, since that rules out most places.
-BORDER = r"(?=[\s\u0e00-\uffef\x{20000}-\x{3ffff}])(?<=[.!?](?=\s)|[。！？])"
+#: What ends a sentence: a mark with a space after it, or a full-width mark. BORDER stands between sentences while they are cut.
+ENDS = (". ", "! ", "? ")
+WIDE_ENDS = ("。", "！", "？")
+BORDER = "\x01"
 #: A number, date or time.
 NUMBER = "[0-9]+(?:[-:./,][0-9]+)*"
 #: Characters of scripts that set no spaces between words.
 UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\x{20000}-\x{3ffff}])"
 
 
+def sentences_of(line: Column) -> Column:
+    """The sentences of a line, with the spaces between them. A line that holds the border sign is left whole."""
+    cut = line
+    for end in ENDS:
+        cut = F.replace(cut, F.lit(end), F.lit(f"{end[0]}{BORDER} "))
+    wide = cut
+    for end in WIDE_ENDS:
+        wide = F.replace(wide, F.lit(end), F.lit(f"{end}{BORDER}"))
+    cut = F.when(F.octet_length(line) > F.length(line), wide).otherwise(cut)
+    return F.when(F.contains(line, F.lit(BORDER)), F.array(line)).otherwise(F.split(cut, BORDER))
+
+
 def passage(sentences: Column, sentence: Column, i: Column) -> Column:
     """The text of the shortest run of sentences from the i-th on that is long enough, and their number."""
     longer = lambda run, more: F.when(F.length(run.text) < LEAST_PASSAGE, F.struct(F.concat(run.text, more).alias("text"), (run.n + 1).alias("n"))).otherwise(run)
     alone = F.struct(sentence.alias("text"), F.lit(1).alias("n"))
-    return F.when(F.length(sentence) >= LEAST_PASSAGE, alone).otherwise(F.aggregate(F.slice(sentences, i + 2, LEAST_PASSAGE), alone, longer))
+    return F.when(F.length(sentence) >= LEAST_PASSAGE, alone).otherwise(F.aggregate(F.slice(sentences, i + 2, MOST_SENTENCES - 1), alone, longer))
 
 
 def texts_of(docs: DataFrame, column: str) -> DataFrame:
@@ -53,25 +69,26 @@ def texts_of(docs: DataFrame, column: str) -> DataFrame:
     A whole line has -1 for its first sentence. A line of one sentence has no passages besides.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(column, "\n")).alias("line", "text"))
-    lines = lines.where(F.length(F.trim("text")) >= LEAST_LINE).withColumn("sentences", F.split("text", BORDER))
-    whole = F.array(F.struct(F.lit(-1).alias("sentence"), F.lit(1).alias("n"), F.col("text").alias("text")))
+    lines = lines.where(F.length(F.trim("text")) >= LEAST_LINE).withColumn("sentences", sentences_of(F.col("text")))
+    whole = F.array(F.struct(F.col("text").alias("text"), F.lit(1).alias("n")))
     runs = F.transform("sentences", lambda sentence, i: passage(F.col("sentences"), sentence, i))
-    runs = F.transform(runs, lambda run, i: F.struct(i.alias("sentence"), run.n.alias("n"), run.text.alias("text")))
-    found = lines.select("doc_id", "line", F.inline(F.when(F.size("sentences") > 1, F.concat(whole, runs)).otherwise(whole)))
+    found = lines.select("doc_id", "line", F.posexplode(F.when(F.size("sentences") > 1, F.concat(whole, runs)).otherwise(whole)).alias("sentence", "run"))
+    found = found.select("doc_id", "line", (F.col("sentence") - 1).alias("sentence"), "run.n", "run.text")
     return found.withColumn("text", F.trim("text")).where((F.col("sentence") < 0) | (F.length("text") >= LEAST_PASSAGE))
 
 
 def places(docs: DataFrame, column: str) -> DataFrame:
     """The lines and passages with their leaf in the tree, a hash of their wording, and one of each field that can vary."""
     rows = texts_of(docs, column)
-    rows = rows.withColumn("masked", F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", NUMBER, "0")).otherwise(F.col("text")))
-    numbers = F.length("masked") - F.length(F.replace("masked", F.lit("0"), F.lit("")))
-    worded = F.length(F.translate("masked", "0 \t.,;:|/+-%()", "")) >= LEAST_WORDING
-    rows = rows.withColumn("worded", worded).withColumn("text", F.when(F.col("worded") & (numbers <= MOST_NUMBERS), F.col("masked")).otherwise(F.col("text")))
+    rows = rows.withColumn("masked", F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", NUMBER, "0")))
+    without = lambda text, sign: F.replace(text, F.lit(sign), F.lit(""))
+    worded = lambda text: F.length(without(without(text, "0"), " ")) >= LEAST_WORDING
+    few = F.length("masked") - F.length(without(F.col("masked"), "0")) <= MOST_NUMBERS
+    rows = rows.withColumn("text", F.when(F.col("masked").isNotNull() & few & worded(F.col("masked")), F.col("masked")).otherwise(F.col("text")))
     unspaced = (F.octet_length("text") > F.length("text")) & F.col("text").rlike(UNSPACED)
     rows = rows.withColumn("spaced", F.when(unspaced, F.trim(F.regexp_replace("text", UNSPACED, " $1 "))).otherwise(F.col("text")))
-    rows = rows.withColumn("count", F.length("spaced") - F.length(F.replace("spaced", F.lit(" "), F.lit(""))) + 1)
-    varies = (F.col("sentence") < 0) & F.col("worded") & F.col("count").between(*VARIABLE)
+    rows = rows.withColumn("count", F.length("spaced") - F.length(without(F.col("spaced"), " ")) + 1)
+    varies = (F.col("sentence") < 0) & F.col("count").between(*VARIABLE) & worded(F.col("text"))
     rows = rows.withColumn("tokens", F.when(varies, F.split("spaced", " ")))
     border = lambda i: F.floor(F.col("count") * i / FIELDS).cast("int")
     fields = F.array(*[F.xxhash64(F.slice("tokens", border(i) + 1, border(i + 1) - border(i))) for i in range(FIELDS)])
@@ -149,7 +166,7 @@ def drop_recurring_lines(docs: DataFrame, column: str = "text", keep_near_copies
     marks = lines.select(F.col("doc_id").alias("__doc_id"), by_line.alias("__goes"), F.size("lines").alias("__dropped"))
 
     def shortened(line: Column, goes: Column) -> Column:
-        kept = F.array_join(F.filter(F.split(line, BORDER), lambda _, i: ~F.coalesce(F.get(goes, i), F.lit(False))), "")
+        kept = F.array_join(F.filter(sentences_of(line), lambda _, i: ~F.coalesce(F.get(goes, i), F.lit(False))), "")
         kept = F.rtrim(F.when(F.get(goes, F.lit(0)), F.ltrim(kept)).otherwise(kept))
         return F.when(goes.isNull(), line).when((F.size(goes) > 0) & (kept != ""), kept)
 
