@@ -72,11 +72,12 @@ def write_clustered(df: DataFrame, table: str, path: str, distribute_by: Sequenc
     """Save ``df`` as a table hashed into ``buckets`` by ``distribute_by`` and sorted within
     each bucket by ``sort_by`` - the layout of a partition key plus clustering columns.
 
-    ``buckets`` defaults to the session's number of shuffle partitions. Later joins and aggregations on ``distribute_by`` read the buckets without a
-    shuffle, and the sort order gives Parquet min/max statistics for pruning.
+    ``buckets`` defaults to the session's number of shuffle partitions. Rows are brought together by bucket first, so each
+    bucket is one file. Later joins and aggregations on ``distribute_by`` read the buckets without a shuffle, and the sort
+    order gives Parquet min/max statistics for pruning.
     """
     buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.mode("overwrite").bucketBy(buckets, *distribute_by).sortBy(*sort_by)
+    (df.repartition(buckets, *distribute_by).write.mode("overwrite").bucketBy(buckets, *distribute_by).sortBy(*sort_by)
      .option("path", path).format("parquet").saveAsTable(table))
     return df.sparkSession.table(table)
 

@@ -94,8 +94,9 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
     fact (exact matching, dense key) and the dimensions from scratch.
 
     With ``run_date``, ``log_path`` is a template such as ``logs/{year}/{month}/{ds}``
-    and only that run's slice is staged, so any past day can be loaded again. ``checks``
-    are (name, query, expected first cell); queries name the tables ``users`` and ``songs``.
+    and only that run's slice is staged, so any past day can be loaded again. Users of other
+    days then stay, and those of the slice are added. ``checks`` are (name, query, expected
+    first cell); queries name the tables of the load plainly, such as ``users``.
     """
     configure(spark)
     if run_date:
@@ -125,7 +126,10 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
         loads.load_dimension(fact, names["songplays"], truncate=True)
         time = music.dim_time(events, precision="ms", weekday="sun1")
 
-    loads.load_dimension(music.dim_users(events), names["users"], truncate=True)
+    if run_date and not rebuild:
+        loads.load_append(music.dim_users(events).subtract(spark.table(names["users"])), names["users"])
+    else:
+        loads.load_dimension(music.dim_users(events), names["users"], truncate=True)
     loads.load_dimension(music.dim_songs(songs), names["songs"], truncate=True)
     loads.load_dimension(music.dim_artists(songs), names["artists"], truncate=True)
     loads.load_dimension(time.select(*TIME.schema.fieldNames()), names["time"], truncate=True)
@@ -133,9 +137,10 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
     tables = {spec.name: spark.table(names[spec.name]) for spec in specs}
     report = _count_report(spark, tables)
     if preset == "scheduled":
-        checks = [(n, sql.replace(" users ", f" {names['users']} ").replace(" songs ", f" {names['songs']} "), e)
-                  for n, sql, e in checks]
-        outcome = quality.check_sql_expectations(spark, checks)
+        # A session of its own, where table names mean those of the load and no view of the caller hides one.
+        session = configure(spark.newSession())
+        session.catalog.setCurrentDatabase(database)
+        outcome = quality.check_sql_expectations(session, checks)
         failing = {"null_user_ids": "users", "null_song_ids": "songs"}
         quality.gate(outcome.where(~F.col("check_name").isin([*failing])), "scheduled load checks")
         bad = [failing[r.check_name] for r in outcome.collect() if not r.passed and r.check_name in failing]
@@ -262,7 +267,7 @@ def run_football(spark: SparkSession, wide_json: str, csv_dir: str, out: str) ->
     Parquet tables: names fixed first, a missing-value profile written beside the
     tables, every table replaced, and the run failed if a table is empty."""
     configure(spark)
-    wide = split_names(spark.read.schema(football.WIDE_SCHEMA).json(wide_json))
+    wide = split_names(spark.read.schema(football.WIDE_SCHEMA).option("mode", "FAILFAST").json(wide_json))
     sinks.write_parquet(quality.null_profile(wide), f"{out}/_profile/null_profile")
     games = scan_csv_inferred(spark, f"{csv_dir}/games")
     clubs = scan_csv_inferred(spark, f"{csv_dir}/clubs")

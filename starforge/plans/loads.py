@@ -76,10 +76,11 @@ SCHEDULED_LOAD_CHECKS = (
 
 
 def check_sql_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the shipped checks over freshly built users and songs dimensions."""
-    music.dim_users(_t(spark, data_dir, "log_data")).createOrReplaceTempView("users")
-    music.dim_songs(_t(spark, data_dir, "song_data")).createOrReplaceTempView("songs")
-    return quality.gate(quality.check_sql_expectations(spark, SCHEDULED_LOAD_CHECKS), "SQL expectations")
+    """Run the shipped checks over freshly built users and songs dimensions, in a session that has no views of the caller."""
+    session = spark.newSession()
+    music.dim_users(_t(session, data_dir, "log_data")).createTempView("users")
+    music.dim_songs(_t(session, data_dir, "song_data")).createTempView("songs")
+    return quality.gate(quality.check_sql_expectations(session, SCHEDULED_LOAD_CHECKS), "SQL expectations")
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
