@@ -24,6 +24,9 @@ EDITS = 0.06
 #: Bytes of benchmark text searched for in one pass; a larger benchmark takes more passes.
 BENCHMARK_BLOCK = 1 << 22
 
+#: Shared q-grams counted at once.
+SLICE = 1 << 20
+
 _TABLE_BITS = 22
 _STEP = 1 << 32
 
@@ -99,6 +102,27 @@ def aligned(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[i
     return int(cells[end]) // _STEP, int(cells[end]) % _STEP, low + len(item) + end
 
 
+def shared_diagonals(index: BenchmarkIndex, at: np.ndarray, row: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, item, diagonal and number of the q-grams that texts share with items.
+
+    `at` are places in texts, and `low` and `counts` say where the same q-grams stand in the index. Repetitive texts share
+    each of theirs with many places, so these are counted slice by slice and never all held at once.
+    """
+    longest = int(index.place_of.max(initial=0))
+    span, width = int(at.max()) + longest + 1, len(index.items)
+    names, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    slices = (np.cumsum(counts) - counts) // SLICE
+    borders = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(at)]
+    for part in map(slice, borders, borders[1:]):
+        n = counts[part]
+        posting = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        diagonal = np.repeat(at[part], n) - index.place_of[posting] + longest
+        found, more = np.unique((np.repeat(row[part], n) * width + index.item_of[posting]) * span + diagonal, return_counts=True)
+        names, place = np.unique(np.concatenate([names, found]), return_inverse=True)
+        times = np.bincount(place, np.concatenate([times, more]), len(names)).astype(np.int64)
+    return names // span // width, names // span % width, names % span - longest, times
+
+
 def leaks_in(texts: pa.Array, index: BenchmarkIndex) -> list[tuple[int, int, int, int, int]]:
     """Row, item id, start, end and edits of each passage that holds an item, one for each row, item and start."""
     data, offsets = folded(texts)
@@ -110,23 +134,19 @@ def leaks_in(texts: pa.Array, index: BenchmarkIndex) -> list[tuple[int, int, int
     at, low, counts, row = at[use], low[use], (high - low)[use], row[use]
     if not len(at):
         return []
-    posting = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    at, row, item = np.repeat(at - offsets[row], counts), np.repeat(row, counts), index.item_of[posting]
-    diagonal = at - index.place_of[posting]
-    step = 2 * index.edits[item] + 1
-    band = diagonal // step
+    row, item, diagonal, times = shared_diagonals(index, at - offsets[row], row, low, counts)
+    band = diagonal // (2 * index.edits[item] + 1)
     keys = np.concatenate([np.column_stack([row, item, band]), np.column_stack([row, item, band - 1])])
     order = np.lexsort(keys.T[::-1])
-    keys, diagonals = keys[order], np.concatenate([diagonal, diagonal])[order]
+    keys, diagonals, times = keys[order], np.concatenate([diagonal, diagonal])[order], np.concatenate([times, times])[order]
     starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
     sizes = np.diff(starts, append=len(keys))
     found: dict[tuple[int, int, int], tuple[int, int]] = {}
-    enough = sizes >= index.bounds[keys[starts, 1]]
+    enough = np.add.reduceat(times, starts) >= index.bounds[keys[starts, 1]]
     for start, size in zip(starts[enough], sizes[enough]):
         row, item, band = keys[start].tolist()
         text, wanted = data[offsets[row] : offsets[row + 1]], index.items[item]
-        values, times = np.unique(diagonals[start : start + size], return_counts=True)
-        likely = int(values[times.argmax()])
+        likely = int(diagonals[start + times[start : start + size].argmax()])
         if likely >= 0 and np.array_equal(text[likely : likely + len(wanted)], wanted):
             edits, begin, end = 0, likely, likely + len(wanted)
         else:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -250,6 +251,15 @@ def test_leaks_are_those_within_the_edit_budget(spark, docs, none):
     assert decontamination.find_leaks(none, benchmark).count() == 0 and decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_repetitive_texts_are_counted_in_bounded_memory():
+    index = decontamination.index_of([1, 2], ["-" * 200, "a passage that stands nowhere else in here"])
+    tracemalloc.start()
+    leaks = decontamination.leaks_in(pa.array(["-" * 300_000, "text"]), index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400 << 20 and {(row, item) for row, item, *_ in leaks} == {(0, 1)}
+
+
 def test_quality_and_language_hold_on_unseen_texts(spark, small_dir, docs, none):
     table = spark.read.parquet(f"{small_dir}/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
