@@ -58,29 +58,30 @@ def sentences_of(line: Column) -> Column:
 
 def passage(sentences: Column, sentence: Column, i: Column) -> Column:
     """The text of the shortest run of sentences from the i-th on that is long enough, and their number."""
-    longer = lambda run, more: F.when(F.length(run.text) < LEAST_PASSAGE, F.struct(F.concat(run.text, more).alias("text"), (run.n + 1).alias("n"))).otherwise(run)
+    longer = lambda run, more: F.when(F.length(run.text) >= LEAST_PASSAGE, run).otherwise(F.struct(F.concat(run.text, more).alias("text"), (run.n + 1).alias("n")))
     alone = F.struct(sentence.alias("text"), F.lit(1).alias("n"))
     return F.when(F.length(sentence) >= LEAST_PASSAGE, alone).otherwise(F.aggregate(F.slice(sentences, i + 2, MOST_SENTENCES - 1), alone, longer))
 
 
 def texts_of(docs: DataFrame, column: str) -> DataFrame:
-    """Each line and passage that can recur: its document, line, first sentence, number of sentences and text.
+    """Each line and passage that can recur: its document, line, first sentence, number of sentences and text, and whether its line has numbers.
 
     A whole line has -1 for its first sentence. A line of one sentence has no passages besides.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(column, "\n")).alias("line", "text"))
-    lines = lines.where(F.length(F.trim("text")) >= LEAST_LINE).withColumn("sentences", sentences_of(F.col("text")))
+    lines = lines.where(F.length(F.trim("text")) >= LEAST_LINE)
+    lines = lines.select("*", sentences_of(F.col("text")).alias("sentences"), F.col("text").rlike("[0-9]").alias("numbered"))
     whole = F.array(F.struct(F.col("text").alias("text"), F.lit(1).alias("n")))
     runs = F.transform("sentences", lambda sentence, i: passage(F.col("sentences"), sentence, i))
-    found = lines.select("doc_id", "line", F.posexplode(F.when(F.size("sentences") > 1, F.concat(whole, runs)).otherwise(whole)).alias("sentence", "run"))
-    found = found.select("doc_id", "line", (F.col("sentence") - 1).alias("sentence"), "run.n", "run.text")
+    found = lines.select("doc_id", "line", "numbered", F.posexplode(F.when(F.size("sentences") > 1, F.concat(whole, runs)).otherwise(whole)).alias("sentence", "run"))
+    found = found.select("doc_id", "line", "numbered", (F.col("sentence") - 1).alias("sentence"), "run.n", "run.text")
     return found.withColumn("text", F.trim("text")).where((F.col("sentence") < 0) | (F.length("text") >= LEAST_PASSAGE))
 
 
 def places(docs: DataFrame, column: str) -> DataFrame:
     """The lines and passages with their leaf in the tree, a hash of their wording, and one of each field that can vary."""
     rows = texts_of(docs, column)
-    rows = rows.withColumn("masked", F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", NUMBER, "0")))
+    rows = rows.withColumn("masked", F.when(F.col("numbered"), F.regexp_replace("text", NUMBER, "0")))
     without = lambda text, sign: F.replace(text, F.lit(sign), F.lit(""))
     worded = lambda text: F.length(without(without(text, "0"), " ")) >= LEAST_WORDING
     few = F.length("masked") - F.length(without(F.col("masked"), "0")) <= MOST_NUMBERS
