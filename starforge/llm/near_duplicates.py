@@ -32,6 +32,8 @@ BATCH = 32
 MISS = 1e-4
 #: Documents of a bucket that are compared with each other in one task.
 BLOCK = 1 << 11
+#: Tasks over which the members of a class of equal documents are dealt.
+PARTS = 16
 
 SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 
@@ -277,14 +279,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, column: str = "text") ->
 
     Words are runs without ASCII white space, with A-Z lower-cased; a document's set holds its runs of five words, or all
     its words if it has fewer. Documents are linked where 100 * intersection >= percent * union. Null and empty texts
-    have no shingles and no links. Rows with a null id are left out; other columns of `docs` are ignored.
+    have no shingles and no links. Rows with a null id are linked with nothing and have a null component_id. Other columns of
+    `docs` are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(column).alias("text"))
+    docs = docs.select("doc_id", F.col(column).alias("text"))
+    nameless = full_sets(docs.where(F.col("doc_id").isNull())).select("doc_id", (F.length("shingles") / 8).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    docs = docs.where(F.col("doc_id").isNotNull())
     all_signs = signed(docs).checkpoint()
-    classes = all_signs.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class"))
-    same = all_signs.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b", "n_shingles"])
-    same = same.select("doc_id", "n_shingles", "class").checkpoint()
+    equal = ["set_a", "set_b", "n_shingles"]
+    classes = all_signs.groupBy(*equal).agg(F.min("doc_id").alias("class"), F.count("*").alias("n")).where("n > 1")
+    classes = classes.select(*equal, "class", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    dealt = all_signs.select("doc_id", *equal, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part"))
+    same = dealt.join(classes, [*equal, "part"], "left").select("doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("class")).checkpoint()
     signs = all_signs.join(same.where("doc_id = class").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     bands = signs.select("doc_id", F.explode("bands").alias("band"))
@@ -304,4 +311,5 @@ def near_duplicates(docs: DataFrame, percent: int = 80, column: str = "text") ->
     found = found.select(F.col("doc_id").alias("class"), "component")
     linked = same.join(found, "class", "left").select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id"))
     empty = docs.select("doc_id").join(same.select("doc_id"), "doc_id", "left_anti")
-    return linked.unionByName(empty.select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id")))
+    empty = empty.select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    return linked.unionByName(empty).unionByName(nameless)

@@ -35,9 +35,9 @@ def text_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate group of each document at a similarity of 0.85, and whether it is the one to keep."""
+    """Near-duplicate group of each document at a similarity of 0.85, and whether it is one to keep, as all without an id are."""
     groups = near_duplicates.near_duplicates(table(spark, data_dir, "documents"), percent=85)
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
