@@ -7,17 +7,22 @@ from collections.abc import Callable
 import numpy as np
 
 
-def forward_backward(scores: np.ndarray, firsts: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    scores: np.ndarray, firsts: np.ndarray, transitions: np.ndarray, arriving: np.ndarray | None = None, leaving: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of each item, and the expected number of each transition.
 
     `scores` has a row of label scores for each item, `firsts` the position of each sequence's first item, the end
-    included. All sequences advance together, the longest first.
+    included. All sequences advance together, the longest first. A sequence that is a part of a longer one has the weights
+    that the part before it hands to its first item in `arriving`, and those of the part behind for its last in `leaving`.
     """
     sizes = np.diff(firsts)
     order = np.argsort(-sizes, kind="stable")
     starts, active = firsts[:-1][order], np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
     emission = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)) if len(scores) else scores
     step = np.exp(transitions)
+    if arriving is not None:
+        emission[firsts[:-1][sizes > 0]] *= arriving[sizes > 0]
     before = np.empty_like(emission)
     expected = np.zeros_like(step)
     for t, n in enumerate(active.tolist()):
@@ -26,6 +31,11 @@ def forward_backward(scores: np.ndarray, firsts: np.ndarray, transitions: np.nda
         before[starts[:n] + t] = state
     marginals = before.copy()
     after = np.ones((len(order), scores.shape[1]))
+    if leaving is not None:
+        after = leaving[order]
+        last = firsts[1:][sizes > 0] - 1
+        both = before[last] * leaving[sizes > 0]
+        marginals[last] = both / both.sum(axis=1, keepdims=True)
     for t in range(len(active) - 2, -1, -1):
         n = active[t + 1]
         later = emission[starts[:n] + t + 1] * after[:n]
@@ -40,6 +50,44 @@ def forward_backward(scores: np.ndarray, firsts: np.ndarray, transitions: np.nda
     return marginals, expected
 
 
+def label_probabilities(scores: np.ndarray, firsts: np.ndarray, transitions: np.ndarray, span: int = 2048) -> np.ndarray:
+    """Label probabilities of each item, as `forward_backward` gives them.
+
+    Sequences longer than `span` are cut, and their parts advance together. What a part makes of any weights that reach it is
+    a small matrix, so the weights at the cuts are known before the parts are labelled, and the cuts change nothing.
+    """
+    sizes = np.diff(firsts)
+    parts = np.maximum(-(-sizes // span), 1)
+    if sizes.max(initial=0) <= span:
+        return forward_backward(scores, firsts, transitions)[0]
+    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    cuts = np.append(np.repeat(firsts[:-1], parts) + place * span, firsts[-1])
+    step, kinds = np.exp(transitions), scores.shape[1]
+    arriving, leaving = np.ones((2, len(place), kinds))
+
+    long = np.flatnonzero(np.repeat(parts, parts) > 1)
+    lengths = np.diff(cuts)[long]
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = cuts[:-1][long][order], lengths[order]
+    passed = np.broadcast_to(np.eye(kinds), (len(long), kinds, kinds)).copy()
+    for t in range(lengths[0]):
+        n = np.searchsorted(-lengths, -t, "left")
+        items = scores[starts[:n] + t]
+        state = passed[:n] @ step if t else passed[:n]
+        state = state * np.exp(items - items.max(axis=1, keepdims=True))[:, None, :]
+        passed[:n] = state / state.sum(axis=(1, 2), keepdims=True)
+    matrix = dict(zip(long[order].tolist(), passed))
+    for part in long.tolist():
+        if place[part]:
+            weights = arriving[part - 1] @ matrix[part - 1] @ step
+            arriving[part] = weights / weights.sum()
+    for part in reversed(long.tolist()):
+        if place[part]:
+            weights = step @ (matrix[part] @ leaving[part])
+            leaving[part - 1] = weights / weights.sum()
+    return forward_backward(scores, cuts, transitions, arriving, leaving)[0]
+
+
 def fit(
     score: Callable[[np.ndarray], np.ndarray],
     gradient: Callable[[np.ndarray], np.ndarray],

@@ -17,17 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.crf import fit, forward_backward
+from starforge.llm.crf import fit, label_probabilities
 from starforge.llm.text import WHITESPACE, mix, small_batches, text_bytes, word_hashes
 
-#: Texts of each language to learn from, about, and the words taken from each.
-SAMPLE = 500
-STRETCH = 60
-STEPS = 30
+#: Texts of each language to learn from, about.
+SAMPLE = 200
+STEPS = 60
 
 BUCKETS = 1 << 16
-#: Words of a chain; longer texts are labelled in spans of this length.
-SPAN = 2048
 BATCH = 1 << 22
 #: Words remembered by a Python worker; beyond that it starts afresh.
 CACHED = 400_000
@@ -107,22 +104,22 @@ def word_scores(model: LanguageModel) -> WordScores:
 
 
 def fit_language(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learns from stretches of about `sample` documents of each lang, picked by a hash; of all if a lang has fewer."""
+    """Learns from the whole texts of about `sample` documents of each lang, picked by a hash; of all if a lang has fewer."""
     known = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    picked = known.join(sizes, "lang").where(place * F.col("size") < sample).select("doc_id", "lang", "text")
+    # One row for each language, of which the model holds a column of weights.
+    picked = known.join(F.broadcast(sizes), "lang").where(place * F.col("size") < sample).select("lang", "text")
 
-    def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for text in batch.column("text").to_pylist():
                 words = ["".join(filter(str.isalpha, run)) for run in (text or "").lower().split()]
-                start = (doc_id or 0) * 7919 % max(1, len(words) - STRETCH)
-                found.append(" ".join(filter(None, words[start : start + STRETCH])))
+                found.append(" ".join(filter(None, words)))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.string())], ["lang", "words"])
 
-    rows = sorted((r.lang, r.words) for r in picked.mapInArrow(stretches, "lang string, words string").collect() if r.words)
+    rows = sorted((r.lang, r.words) for r in picked.mapInArrow(cleaned, "lang string, words string").collect() if r.words)
     languages = tuple(sorted({lang for lang, _ in rows}))
     if not languages:
         return LanguageModel((UNKNOWN,), np.zeros((BUCKETS, 1), np.float32), np.zeros((1, 1)))
@@ -163,8 +160,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, column: str = "text")
             rows = [words.of(text or "") for text in batch.column("text").to_pylist()]
             sizes = np.array([len(r) for r in rows])
             firsts, flat = np.concatenate([[0], np.cumsum(sizes)]), np.concatenate(rows)
-            spans = np.union1d(firsts, np.concatenate([np.arange(a, b, SPAN) for a, b in zip(firsts, firsts[1:])]).astype(np.int64))
-            labels = forward_backward(words.scores()[flat], spans, words.model.transitions)[0] * (flat > 0)[:, None]
+            labels = label_probabilities(words.scores()[flat], firsts, words.model.transitions) * (flat > 0)[:, None]
             sums = np.concatenate([np.zeros((1, labels.shape[1])), np.cumsum(labels, axis=0)])
             sums = sums[firsts[1:]] - sums[firsts[:-1]]
             totals = sums.sum(axis=1)

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.crf import fit, forward_backward
+from starforge.llm.crf import fit, label_probabilities
 from starforge.llm.text import WHITESPACE, small_batches, text_bytes, word_spans
 
 #: Labelled documents to learn from, about; more do not change the model.
-SAMPLE = 2500
-STEPS = 100
+SAMPLE = 4000
+STEPS = 150
 
 #: Bytes counted in a line, as shares of its length.
 CLASSES = (
@@ -71,7 +71,7 @@ def expanded(features: np.ndarray) -> np.ndarray:
 def scores_of(texts: pa.Array, model: QualityModel) -> np.ndarray:
     """Quality of each text from 0 to 1; 0 for an empty one."""
     features, sizes, firsts = line_features(texts)
-    good = forward_backward(expanded(features) @ model.weights, firsts, model.transitions)[0][:, 1] if len(features) else sizes
+    good = label_probabilities(expanded(features) @ model.weights, firsts, model.transitions)[:, 1] if len(features) else sizes
     sums = np.concatenate([[0.0], np.cumsum(good * sizes)])
     lengths = np.concatenate([[0], np.cumsum(sizes)])
     return np.clip((sums[firsts[1:]] - sums[firsts[:-1]]) / np.maximum(lengths[firsts[1:]] - lengths[firsts[:-1]], 1), 0, 1)
@@ -83,8 +83,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     `labels` has doc_id and quality 0 or 1; rows with a null take no part. Only line features reach the driver.
     """
     labels = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("labelled"), F.col("quality").cast("int").alias("quality"))
-    share = min(1.0, sample / max(labels.count(), 1))
-    picked = labels.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.pmod(F.xxhash64("labelled"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    picked = labels.where(place * labels.count() < sample)
     chosen = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("labelled"))  # about `sample` short rows
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
