@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding.
 
-A token never reaches across a word border that precedes white space, so any two pre-tokenisations of a text agree
-from the first such border on. Long texts are therefore cut into overlapping chunks that are pre-tokenised in
+A token never reaches across a border between a word and white space, or between a letter and a punctuation mark, so any two
+pre-tokenisations of a text agree from the first such border on. Long texts are therefore cut into overlapping chunks that are pre-tokenised in
 parallel; each chunk answers for what lies between its first border and the next chunk's first border, where the two
 meet. Decoding joins the bytes of the tokens.
 """
@@ -25,11 +25,15 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Unicode white space, as in the pattern.
 SPACE = "\t-\r \x85\xa0  -     　"
-BORDER = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
+#: Letters and marks of common scripts, which all Unicode versions class alike. No token holds a letter and a mark behind it.
+LETTERS = r"A-Za-z\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+MARKS = r"!-/:-@\[-`{-~\u3001\u3002\u300c\u300d\uff01\uff0c\uff1a\uff1b\uff1f"
+BEFORE_BORDER = f"(?<=[^{SPACE}])(?=[{SPACE}])|(?<=[{LETTERS}])(?=[{MARKS}])"
+BORDER = re.compile(BEFORE_BORDER)
 
-#: Characters of a chunk of a long text, and the longest word or white space in a text that is cut.
+#: Characters of a chunk of a long text, and the longest stretch without a border in a text that is cut.
 CHUNK = 1 << 16
-LONGEST_WORD = 1 << 12
+LONGEST_STRETCH = 1 << 12
 ENCODED = "doc_id long, n_tokens long, ids binary"
 
 
@@ -57,8 +61,8 @@ def encode(docs: DataFrame, ranks: str, column: str = "text") -> DataFrame:
     """doc_id, n_tokens and ids of each document; ids are packed little-endian unsigned 32-bit integers.
 
     `ranks` is the path of a file of token ranks. Special tokens are ordinary text. A null text counts as empty and
-    has no tokens. Other columns of `docs` are ignored. A text with a word or white space beyond `LONGEST_WORD` is not
-    cut into chunks.
+    has no tokens. Other columns of `docs` are ignored. A text with a stretch of `LONGEST_STRETCH` characters without a border,
+    such as a very long line of dashes, is encoded in one piece.
     """
     vocabulary = vocabulary_of(docs, ranks)
 
@@ -74,9 +78,10 @@ def encode(docs: DataFrame, ranks: str, column: str = "text") -> DataFrame:
             )
 
     docs = docs.select("doc_id", F.col(column).alias("text"))
-    cut = F.coalesce((F.length("text") > CHUNK) & ~F.col("text").rlike(f"[{SPACE}]{{{LONGEST_WORD}}}|[^{SPACE}]{{{LONGEST_WORD}}}"), F.lit(False))
+    longest = F.array_max(F.transform(F.split("text", BEFORE_BORDER), F.length))
+    cut = F.when(F.length("text") > CHUNK, longest < LONGEST_STRETCH).otherwise(False)
     whole = docs.where(~cut).select("doc_id", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("int").alias("chunk"), "text")
-    size = F.lit(CHUNK + 2 * LONGEST_WORD + 2)
+    size = F.lit(CHUNK + 2 * LONGEST_STRETCH + 2)
     chunks = docs.where(cut).select("doc_id", F.sha2("text", 256).alias("digest"), "text", F.explode(F.sequence(F.lit(0), ((F.length("text") - 1) / CHUNK).cast("int"))).alias("chunk"))
     chunks = chunks.select("doc_id", "digest", "chunk", F.substring("text", F.greatest(F.col("chunk") * CHUNK, F.lit(1)), size).alias("text"))
     schema = "doc_id long, digest string, chunk int, n_tokens long, ids binary"
