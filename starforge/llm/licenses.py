@@ -20,15 +20,67 @@ from starforge.llm.text import NOT_ALPHANUMERIC, small_batches, word_hashes
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Wording of common licences and notices, by label.
+#: Parts of the BSD licences.
+BSD_GRANT = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+    "[1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "[2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution "
+)
+BSD_ADVERTISING = (
+    "[3] all advertising materials mentioning features or use of this software must display the following acknowledgement "
+    "this product includes software developed by {1-20} "
+)
+BSD_ENDORSEMENT = (
+    "[3|4] neither the name of {1-12} nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission "
+)
+BSD_DISCLAIMER = (
+    "this software is provided by {1-8} as is and any express or implied warranties including but not limited to the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed in no event shall {1-8} be liable for any direct indirect incidental "
+    "special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or "
+    "profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including "
+    "negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+
+MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense "
+    "and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions "
+    "the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions "
+    "of the software the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+    "merchantability fitness for a particular purpose and [non infringement|noninfringement] in no event shall the authors or copyright holders be "
+    "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with "
+    "the software or the use or other dealings in the software"
+)
+ISC = (
+    "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted provided that the above "
+    "copyright notice and this permission notice appear in all copies the software is provided as is and {1-6} disclaims all warranties with regard "
+    "to this software including all implied warranties of merchantability and fitness in no event shall {1-6} be liable for any special direct "
+    "indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract "
+    "negligence or other tortious action arising out of or in connection with the use or performance of this software"
+)
+ZLIB = (
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it "
+    "freely subject to the following restrictions [1] the origin of this software must not be misrepresented you must not claim that you wrote the "
+    "original software if you use this software in a product an acknowledgment in the product documentation would be appreciated but is not required "
+    "[2] altered source versions must be plainly marked as such and must not be misrepresented as being the original software "
+    "[3] this notice may not be removed or altered from any source distribution"
+)
+
+#: Whole texts of short licences, and the notices by which files refer to a licence, by label.
 TEMPLATES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {1-12} to deal in {1-6} without restriction"),
+    ("mit", MIT),
     ("mit", "[is] [released|licensed|distributed] under the [terms of the] mit license"),
+    ("isc", ISC),
+    ("zlib", ZLIB),
+    ("bsd-2-clause", BSD_GRANT + BSD_DISCLAIMER),
+    ("bsd-3-clause", BSD_GRANT + BSD_ENDORSEMENT + BSD_DISCLAIMER),
+    ("bsd-4-clause", BSD_GRANT + BSD_ADVERTISING + BSD_ENDORSEMENT + BSD_DISCLAIMER),
     ("apache-2", "licensed under the apache license version 2 [0] [the license]"),
     ("gpl-2", "under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 2 [of the license] [or at your option any later version]"),
     ("gpl-3", "under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 3 [of the license] [or at your option any later version]"),
     ("lgpl", "under the [terms of the] gnu lesser general public license [as published by the free software foundation]"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted [provided that the following conditions are met]"),
     ("mpl-2", "subject to the terms of the mozilla public license v [version] 2 [0]"),
     ("cc-by-nc", "licensed under [a] [creative commons] cc by nc [4 0]"),
     ("cc-by-sa", "licensed under [a] [creative commons] cc by sa [4 0]"),

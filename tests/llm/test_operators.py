@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starforge.llm import byte_bpe, decontamination, language, licenses, line_templates, near_duplicates, quality, sharding, token_counts, top_k
+from starforge.llm import byte_bpe, crf, decontamination, language, licenses, line_templates, near_duplicates, quality, sharding, token_counts, top_k
 
 WORDS = "the of and river stone light under over many small birds sing while rain falls on old green hills".split()
 LONG = "  ".join(["Möwen fly\nover 12 hills!"] * 4000)
@@ -90,6 +91,18 @@ def test_long_rows_with_equal_ids_stay_apart(spark):
     assert sorted(found, key=str) == sorted(rows, key=str)
 
 
+def test_long_texts_without_spaces_are_cut_at_punctuation(spark):
+    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        library = byte_bpe.tokens(file.read())
+    text = "".join(random.Random(3).choices(["山川草木", "なつくさや", "。", "、", "don't", "x!'s", "(12)", "“é”"], k=50_000))
+    for start in range(0, 40_000, 997):
+        border = byte_bpe.BORDER.search(text, start).start()
+        assert library.encode_ordinary(text[start:border]) + library.encode_ordinary(text[border : border + 50]) == library.encode_ordinary(text[start : border + 50])
+    encoded = byte_bpe.encode(spark.createDataFrame([(1, text)], "doc_id long, text string"), path)
+    assert np.frombuffer(encoded.collect()[0].ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_license_phrases_match_a_plain_search(docs, none):
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     for row in licenses.scan_licenses(docs).collect():
@@ -101,10 +114,13 @@ def test_license_phrases_match_a_plain_search(docs, none):
 
 
 def test_license_templates_need_their_mandatory_words(spark):
-    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of {} to deal in the Software without restriction"
-    texts = [notice.format("this software"), notice.format("this software").replace("hereby ", ""), "Copyright 2020 Some Body. All rights reserved.", "all rights"]
-    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r.labels for r in rows] == ["mit", "", "all-rights-reserved", ""]
+    plain = lambda template: re.sub(r"\{.*?\}", "Some Body", re.sub(r"\[non.*?\]", "noninfringement", re.sub(r"\[(?!non).*?\] ?", "", template)))
+    texts = {label: plain(template) for label, template in reversed(licenses.TEMPLATES) if len(template) > 500}
+    changed = texts["mit"].replace("the software is provided", "the software shall be used for good not evil the software is provided")
+    assert changed != texts["mit"] and {"mit", "isc", "zlib", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause"} == set(texts)
+    rows = [*texts.items(), ("", changed), ("", texts["isc"][:-9]), ("all-rights-reserved", "Copyright 2020 Some Body. All rights reserved."), ("", "all rights")]
+    found = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == [label for label, _ in rows]
 
 
 def test_top_k_matches_a_full_sort(spark, monkeypatch):
@@ -278,6 +294,20 @@ def test_quality_and_language_hold_on_unseen_texts(spark, small_dir, docs, none)
     assert language.detect_language(none, voices).count() == 0
 
 
+def test_label_probabilities_match_all_paths_and_do_not_change_at_cuts():
+    rng = np.random.default_rng(5)
+    transitions, scores = rng.normal(size=(3, 3)), rng.normal(size=(60, 3))
+    weights = {path: np.exp(scores[range(7), path].sum() + transitions[path[:-1], path[1:]].sum()) for path in itertools.product(range(3), repeat=7)}
+    expected = np.zeros((7, 3))
+    for path, weight in weights.items():
+        expected[range(7), path] += weight / sum(weights.values())
+    assert np.allclose(crf.forward_backward(scores[:7], np.array([0, 7]), transitions)[0], expected)
+    firsts = np.array([0, 0, 7, 8, 40, 40, 60])
+    whole = crf.forward_backward(scores, firsts, transitions)[0]
+    for span in (1, 3, 8, 32, 100):
+        assert np.allclose(crf.label_probabilities(scores, firsts, transitions, span), whole)
+
+
 def test_rare_languages_are_learned(spark):
     texts = [(i, "rare" if i % 500 == 7 else "common", ("zu wo ki " if i % 500 == 7 else "the old river ") * 5) for i in range(3000)]
     assert language.fit_language(spark.createDataFrame(texts, "doc_id long, lang string, text string"), 40).languages == ("common", "rare")
@@ -288,6 +318,8 @@ def test_rows_without_an_id_or_with_a_repeated_one(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()]
     assert sorted(found, key=str) == sorted([*rows[:3], rows[4]], key=str)
+    groups = [tuple(r) for r in near_duplicates.near_duplicates(table).collect()]
+    assert sorted(groups, key=str) == sorted([(None, 1, None)] * 2 + [(1, 1, 1)] * 2 + [(2, 1, 2)], key=str)
 
 
 def test_batches_of_text_keep_every_row():
