@@ -37,3 +37,25 @@ def split_names(df: DataFrame, name: str = "name", only_missing: bool = False) -
 def full_name(first, last) -> Column:
     """First and last name joined by one space; a NULL part counts as empty text."""
     return F.concat_ws(" ", F.coalesce(_col(first), F.lit("")), F.coalesce(_col(last), F.lit("")))
+
+
+def _latin_bytes(text: Column) -> Column:
+    return F.encode(text, "ISO-8859-1").cast("string")
+
+
+def is_misdecoded(text) -> Column:
+    """Whether a text is UTF-8 that was read byte by byte, such as ``KÃ¶rt`` for ``Kört``; false for NULL."""
+    text = _col(text)
+    suspect = text.rlike("[\\x{80}-\\x{ff}]") & ~text.rlike("[^\\x{0}-\\x{ff}]")
+    return F.when(suspect, F.is_valid_utf8(_latin_bytes(text))).otherwise(F.lit(False))
+
+
+def redecoded(text) -> Column:
+    """The text that a wrongly decoded one stands for, however often it was decoded; any other text as it is.
+
+    Each step at least halves the characters beyond ASCII, so 31 steps are enough for every text.
+    """
+    text = _col(text)
+    steps = F.sequence(F.lit(1), F.lit(31))
+    repaired = F.aggregate(steps, text, lambda t, _: F.when(is_misdecoded(t), _latin_bytes(t)).otherwise(t))
+    return F.when(is_misdecoded(text), repaired).otherwise(text)

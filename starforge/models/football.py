@@ -169,6 +169,15 @@ SELECT DISTINCT {', '.join(FACT_COLUMNS)} FROM ({PLAYER_APPEARANCE_WIDE_SQL})
 """
 
 
+def star(wide: DataFrame, games: DataFrame, clubs: DataFrame, competitions: DataFrame) -> dict[str, DataFrame]:
+    """The seven tables of the football star by name."""
+    return {
+        "players": dim_players(wide), "time": dim_match_dates(wide), "games": dim_games(games), "clubs": dim_clubs(clubs),
+        "competitions": dim_competitions(competitions), "countries": dim_countries(competitions),
+        "player_appearance": fact_player_appearance(wide),
+    }
+
+
 def _appearances_with_season(appearances: DataFrame, games: DataFrame) -> DataFrame:
     return appearances.distinct().join(
         games.select("game_id", "season", F.col("competition_id").alias("game_competition_id")), "game_id")
@@ -272,3 +281,38 @@ SELECT competition_id, season, rank, player_id, goals FROM (
   GROUP BY 1, 2, 3 HAVING sum(a.goals) > 0)
 WHERE rank <= 3
 """
+
+
+def player_peer_comparison(appearances: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """Goals, assists and cards per 90 minutes of each player and season, beside those of all players of the position.
+
+    The position's rates come from summed goals and minutes, the player's own included; a rate over 0 minutes is NULL.
+    Appearances are summed per player first, so the comparison reads one row for each player and season.
+    """
+    kinds = {"goals": F.col("goals"), "assists": F.col("assists"), "cards": F.col("yellow_cards") + F.col("red_cards")}
+    per_90 = lambda kind, minutes: F.try_divide(90.0 * F.col(kind), F.col(minutes))
+    own = _appearances_with_season(appearances, games).groupBy("player_id", "season").agg(
+        *[F.sum(c).alias(kind) for kind, c in kinds.items()], F.sum("minutes_played").alias("minutes"))
+    positions = players.groupBy("player_id").agg(F.max("position").alias("position"))
+    own = own.join(positions, "player_id", "left")
+    peers = own.groupBy(F.col("position").alias("__position"), F.col("season").alias("__season")).agg(
+        *[F.sum(c).alias(f"all_{c}") for c in (*kinds, "minutes")])
+    compared = own.join(peers, F.col("position").eqNullSafe(F.col("__position")) & F.col("season").eqNullSafe(F.col("__season")))
+    return compared.select("player_id", "season", "position", *[per_90(kind, "minutes").alias(f"{kind}_per_90") for kind in kinds],
+                           *[per_90(f"all_{kind}", "all_minutes").alias(f"position_{kind}_per_90") for kind in kinds])
+
+
+PLAYER_PEER_COMPARISON_SQL = """
+WITH own AS (
+  SELECT a.player_id, g.season, any_value(p.position) AS position, sum(goals) AS goals, sum(assists) AS assists,
+         sum(yellow_cards + red_cards) AS cards, sum(minutes_played) AS minutes
+  FROM (SELECT DISTINCT * FROM appearances) a JOIN games g ON a.game_id = g.game_id
+  LEFT JOIN (SELECT player_id, max(position) AS position FROM players GROUP BY 1) p ON a.player_id = p.player_id
+  GROUP BY 1, 2)
+SELECT player_id, season, position, 90.0 * goals / nullif(minutes, 0) AS goals_per_90,
+       90.0 * assists / nullif(minutes, 0) AS assists_per_90, 90.0 * cards / nullif(minutes, 0) AS cards_per_90,
+       90.0 * sum(goals) OVER w / nullif(sum(minutes) OVER w, 0) AS position_goals_per_90,
+       90.0 * sum(assists) OVER w / nullif(sum(minutes) OVER w, 0) AS position_assists_per_90,
+       90.0 * sum(cards) OVER w / nullif(sum(minutes) OVER w, 0) AS position_cards_per_90
+FROM own WINDOW w AS (PARTITION BY position, season)
+"""

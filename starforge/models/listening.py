@@ -153,6 +153,28 @@ FROM p QUALIFY rank <= 10
 """
 
 
+def recommend_artists(log: DataFrame, n: int = 10, neighbours: int = 50) -> DataFrame:
+    """For each listener, ``n`` artists they have not played, those nearest to what they play first.
+
+    Two artists are near if they often stand in the same sessions, measured against how many sessions each has. An artist's
+    score sums its nearness to all artists that the listener plays, each weighted by the logarithm of its plays. Only the
+    ``neighbours`` of an artist that share most sessions with it count, so the work grows with the artists that listeners
+    know. A listener gets fewer than ``n`` only if no more artists share a session with what they play.
+    """
+    known = plays(log).where("artist is not null and userId != ''")
+    sessions = known.groupBy("artist").agg(F.count_distinct("sessionId").alias("sessions"))
+    near = related_artists(log, neighbours).join(sessions, "artist")
+    near = near.join(sessions.select(F.col("artist").alias("related_artist"), F.col("sessions").alias("others")), "related_artist")
+    near = near.select("artist", "related_artist", (F.col("shared_sessions") / F.sqrt(F.col("sessions") * F.col("others"))).alias("nearness"))
+    heard = known.groupBy(F.col("userId").cast("int").alias("user_id"), "artist").agg(F.log1p(F.count("*")).alias("weight"))
+    scored = heard.join(near, "artist").groupBy("user_id", F.col("related_artist").alias("artist")).agg(
+        F.round(F.sum(F.col("weight") * F.col("nearness")), 9).alias("score"))
+    unheard = scored.join(heard.select("user_id", "artist"), ["user_id", "artist"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "artist")
+    ranked = unheard.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "artist", "score")
+
+
 def play_totals(log: DataFrame) -> DataFrame:
     """Plays and listeners by location, level and gender, with every subtotal and the grand total.
 

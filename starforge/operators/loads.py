@@ -123,3 +123,23 @@ def replace_with(df: DataFrame, path: str) -> DataFrame:
     number = max([number for number, _ in _versions(spark, path)], default=-1) + 1
     df.write.parquet(f"{path}/version-{number}")
     return spark.read.schema(df.schema).parquet(f"{path}/version-{number}").select(*df.columns)
+
+
+def changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int, int]:
+    """Rows before, added, removed and after. Rows are compared on all columns, NULLs equal, each repeat counting as a row."""
+    sides = before.select("*", F.lit(1).alias("__before"), F.lit(0).alias("__after")).unionByName(
+        after.select("*", F.lit(0).alias("__before"), F.lit(1).alias("__after")))
+    counts = sides.groupBy(*after.columns).agg(F.sum("__before").alias("b"), F.sum("__after").alias("a"))
+    more = lambda x, y: F.sum(F.greatest(F.col(x) - F.col(y), F.lit(0)))
+    return tuple(n or 0 for n in counts.agg(F.sum("b"), more("a", "b"), more("b", "a"), F.sum("a")).first())
+
+
+def refresh(df: DataFrame, path: str) -> tuple[int, int, int, int]:
+    """Make the table at ``path`` hold exactly the rows of ``df``, and return its :func:`changes`.
+
+    A new version is written only if a row differs.
+    """
+    found = changes(read_current(df.sparkSession, path, df.schema), df)
+    if found[1] or found[2]:
+        replace_with(df, path)
+    return found

@@ -28,18 +28,26 @@ def filter_nonblank(df: DataFrame, column: str, keep: Sequence[str]) -> DataFram
     return df.where(F.col(column) != F.lit("")).select(*keep)
 
 
-def _parsed(c: Column, target: T.DataType) -> Column:
-    """Text as another type; an empty field is NULL and one that does not fit fails, whatever the session's ANSI setting.
+def typed_or_null(c: Column, target: T.DataType) -> Column:
+    """Text as another type; NULL if it is empty or does not fit.
 
     Integral targets also accept decimal and scientific notation such as
     ``1.73287E+12``, as long as it names a whole number.
     """
+    if isinstance(target, T.StringType):
+        return c
     text = F.nullif(c, F.lit(""))
     value = text.try_cast(target)
     if isinstance(target, T.IntegralType):
         exact = text.try_cast(T.DecimalType(38, 12))
         value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast(target)))
         value = F.when(exact == F.floor(exact), value)
+    return value
+
+
+def _parsed(c: Column, target: T.DataType) -> Column:
+    """Text as another type; an empty field is NULL and one that does not fit fails, whatever the session's ANSI setting."""
+    text, value = F.nullif(c, F.lit("")), typed_or_null(c, target)
     misfit = F.raise_error(F.concat(F.lit(f"not a value of type {target.simpleString()}: "), text)).cast(target)
     return F.when(text.isNull(), F.lit(None)).when(value.isNotNull(), value).otherwise(misfit)
 

@@ -72,3 +72,7 @@ def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.play_totals(_log(spark, data_dir))
+
+
+def recommend_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening.recommend_artists(_log(spark, data_dir))

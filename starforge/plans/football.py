@@ -83,3 +83,7 @@ def club_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.league_tables(_t(spark, data_dir, "games"), _t(spark, data_dir, "competitions"))
+
+
+def player_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return football.player_peer_comparison(_t(spark, data_dir, "appearances"), _t(spark, data_dir, "games"), _t(spark, data_dir, "players"))

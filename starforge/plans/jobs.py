@@ -272,20 +272,11 @@ def run_football(spark: SparkSession, wide_json: str, csv_dir: str, out: str) ->
     games = scan_csv_inferred(spark, f"{csv_dir}/games")
     clubs = scan_csv_inferred(spark, f"{csv_dir}/clubs")
     competitions = scan_csv_inferred(spark, f"{csv_dir}/competitions")
-    layout = {
-        "players": (football.dim_players(wide), []),
-        "time": (football.dim_match_dates(wide), ["year"]),
-        "games": (football.dim_games(games), []),
-        "clubs": (football.dim_clubs(clubs), []),
-        "competitions": (football.dim_competitions(competitions), []),
-        "countries": (football.dim_countries(competitions), []),
-        "player_appearance": (football.fact_player_appearance(wide), []),
-    }
     written = {}
-    for name, (df, by) in layout.items():
+    for name, df in football.star(wide, games, clubs, competitions).items():
         path = f"{out}/{name}"
-        if by:
-            sinks.write_parquet_partitioned(df, path, by)
+        if name == "time":
+            sinks.write_parquet_partitioned(df, path, ["year"])
         else:
             sinks.write_parquet(df, path)
         written[name] = spark.read.schema(df.schema).parquet(path)
