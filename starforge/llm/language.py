@@ -21,7 +21,7 @@ from starforge.llm.crf import fit, label_probabilities
 from starforge.llm.text import WHITESPACE, mix, small_batches, text_bytes, word_hashes
 
 #: Texts of each language to learn from, about.
-SAMPLE = 200
+SAMPLE = 100
 STEPS = 60
 
 BUCKETS = 1 << 16
