@@ -8,7 +8,8 @@ The work is dealt by anchors. The anchor of a string of WIDTH bytes is the one o
 hash, so equal strings have equal anchors wherever they stand. The strings around one anchor form a piece of text. At first
 only hashes of anchors and pieces travel: a piece that a smaller id also has is repeated as a whole. Only where an anchor
 has different pieces do these travel, once each, to a task that sorts their suffixes. Documents that one task reads together
-settle equal pieces among themselves, so a passage that a third of all documents hold is no large group anywhere.
+settle equal pieces among themselves and pass on only the spans these cover, so a passage that a third of all documents hold
+is no large group anywhere.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ BLOCK = 1 << 18
 _BASE = 0xD1B54A32D192ED03
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-ASKED = "anchor long, piece long, doc_id long, version long, repeated boolean"
+#: A question, with end 0, or a span of the text whose version stands in place of the piece.
+ASKED = "anchor long, piece long, doc_id long, start long, end long"
 PIECES = "block long, piece binary, doc_id long, version long, start long, end long"
 SPANS = "doc_id long, version long, start long, end long"
 KEPT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -119,24 +121,38 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> Pieces:
     return Pieces(lowest[new].view(np.int64), piece.view(np.int64), text[new], start, end)
 
 
+def stretches(found: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last piece of each stretch of a text that pieces cover without a gap."""
+    new = np.ones(len(found.text), bool)
+    new[1:] = (found.text[1:] != found.text[:-1]) | (found.start[1:] > found.end[:-1])
+    first = np.flatnonzero(new)
+    return first, np.append(first[1:], len(new))[: len(first)] - 1
+
+
+def ids_of(batch: pa.RecordBatch, text: np.ndarray) -> np.ndarray:
+    return batch.column("doc_id").to_numpy()[text]
+
+
 def asked_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different pieces of each document. One that a smaller id of its block also has is repeated and asks no further."""
+    """The different pieces of each document, and the spans of those that a smaller id of its block also has, which ask no further."""
     for batch in small_batches(batches, size=BLOCK):
-        found = anchored(*text_bytes(batch.column("text")))
-        ids = batch.column("doc_id").to_numpy()[found.text]
+        data, offsets = text_bytes(batch.column("text"))
+        found = anchored(data, offsets)
+        ids = ids_of(batch, found.text)
         order = np.lexsort((found.text, ids, found.piece))
-        found, ids = found.taken(order), ids[order]
+        piece, text, own = found.piece[order], found.text[order], ids[order]
         new = np.ones(len(order), bool)
-        new[1:] = found.piece[1:] != found.piece[:-1]
-        repeated = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+        new[1:] = piece[1:] != piece[:-1]
+        repeated = own > own[np.flatnonzero(new)][np.cumsum(new) - 1]
         single = new.copy()
-        single[1:] |= found.text[1:] != found.text[:-1]
-        rows = np.flatnonzero(single)
-        rows = rows[np.argsort(found.text[rows], kind="stable")]
-        found, repeated = found.taken(rows), repeated[rows]
-        anchor = np.where(repeated, found.piece ^ mix(ids[rows].astype(np.uint64)).view(np.int64), found.anchor)
-        columns = [pa.array(anchor), pa.array(found.piece), *(batch.column(c).take(pa.array(found.text)) for c in ("doc_id", "version")), pa.array(repeated)]
-        yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc_id", "version", "repeated"])
+        single[1:] |= text[1:] != text[:-1]
+        asked, settled = found.taken(np.sort(order[single & ~repeated])), found.taken(np.sort(order[repeated]))
+        first, last = stretches(settled)
+        text, start, end = settled.text[first], settled.start[first] - offsets[settled.text[first]], settled.end[last] - offsets[settled.text[first]]
+        spread = settled.piece[first] ^ mix(ids_of(batch, text).astype(np.uint64)).view(np.int64)
+        none = np.zeros(len(asked.text), np.int64)
+        columns = [(asked.anchor, spread), (asked.piece, batch.column("version").to_numpy()[text]), (ids_of(batch, asked.text), ids_of(batch, text)), (none, start), (none, end)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).astype(np.int64)) for parts in columns], ["anchor", "piece", "doc_id", "start", "end"])
 
 
 def listed(found: Pieces, lists: pa.ListArray) -> np.ndarray:
@@ -147,15 +163,18 @@ def listed(found: Pieces, lists: pa.ListArray) -> np.ndarray:
 
 
 def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans of each document that its repeated pieces cover, and its unsettled pieces with their bytes."""
+    """The settled spans of each document, those that its repeated pieces cover, and its unsettled pieces with their bytes."""
+    names = ["block", "piece", "doc_id", "version", "start", "end"]
     for batch in small_batches(batches, size=BLOCK):
+        lists = batch.column("settled")
+        text, (_, start, end) = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().flatten()
+        spread = mix(ids_of(batch, text).astype(np.uint64) + mix(start.to_numpy().astype(np.uint64))).view(np.int64)
+        key = (batch.column(c).take(pa.array(text)) for c in ("doc_id", "version"))
+        yield pa.RecordBatch.from_arrays([pa.array(spread), pa.nulls(len(text), pa.binary()), *key, start, end], names)
         data, offsets = text_bytes(batch.column("text"))
         found = anchored(data, offsets)
         own, unsettled = (found.taken(listed(found, batch.column(c))) for c in ("repeated", "unsettled"))
-        new = np.ones(len(own.text), bool)
-        new[1:] = (own.text[1:] != own.text[:-1]) | (own.start[1:] > own.end[:-1])
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(new))[: len(first)] - 1
+        first, last = stretches(own)
         whole = data.tobytes()
         pieces = [None] * len(first) + [whole[a:b] for a, b in zip(unsettled.start.tolist(), unsettled.end.tolist())]
         spread = own.piece[first] ^ mix(own.start[first].astype(np.uint64)).view(np.int64)
@@ -163,7 +182,7 @@ def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, end = np.concatenate([own.start[first], unsettled.start]), np.concatenate([own.end[last], unsettled.end])
         columns = [pa.array(block), pa.array(pieces, pa.binary()), *(batch.column(c).take(pa.array(text)) for c in ("doc_id", "version"))]
         columns += [pa.array(start - offsets[text]), pa.array(end - offsets[text])]
-        yield pa.RecordBatch.from_arrays(columns, ["block", "piece", "doc_id", "version", "start", "end"])
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def first_holders(pieces: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,19 +274,22 @@ def remove_repeats(docs: DataFrame, column: str = "text") -> DataFrame:
     # Without a needless alias both joins below read one shuffle of the texts.
     text = F.col("text") if column == "text" else F.col(column).alias("text")
     docs = docs.select("doc_id", text).withColumn("version", F.coalesce(F.xxhash64("text"), F.lit(0)))
-    known, key = docs.where("doc_id is not null"), ["doc_id", "version"]
+    known = docs.where("doc_id is not null")
+    own_spans = lambda name: F.filter(name, lambda span: span.version == F.col("version")).alias(name)
 
     asked, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "piece")
     bounds = [bound(c).over(asked).alias(f"{name}_{c}") for c in ("piece", "doc_id") for name, bound in (("first", F.min), ("last", F.max))]
-    answers = known.select(*key, "text").mapInArrow(asked_of, ASKED).select("*", *bounds)
-    answers = answers.withColumn("repeated", F.col("repeated") | (F.col("doc_id") > F.min("doc_id").over(same)))
-    answers = answers.where("repeated or first_piece < last_piece and first_doc_id < last_doc_id").select(*key, "piece", "repeated")
-    lists = [F.collect_set(F.when(which, F.col("piece"))).alias(name) for which, name in ((F.col("repeated"), "repeated"), (~F.col("repeated"), "unsettled"))]
-    answers = answers.repartition(*key).groupBy(*key).agg(*lists)
-
-    pieces = known.join(answers, key).select(*key, "text", "repeated", "unsettled").mapInArrow(pieces_of, PIECES)
+    answers = known.select("doc_id", "version", "text").mapInArrow(asked_of, ASKED).select("*", *bounds)
+    answers = answers.withColumn("repeated", F.col("doc_id") > F.min("doc_id").over(same))
+    answers = answers.where("end > 0 or repeated or first_piece < last_piece and first_doc_id < last_doc_id")
+    answers = answers.select("doc_id", "piece", "start", "end", "repeated")
+    lists = [F.collect_set(F.when((F.col("end") == 0) & which, F.col("piece"))).alias(name) for which, name in ((F.col("repeated"), "repeated"), (~F.col("repeated"), "unsettled"))]
+    settled = F.collect_list(F.when(F.col("end") > 0, F.struct(F.col("piece").alias("version"), "start", "end"))).alias("settled")
+    answers = answers.repartition("doc_id").groupBy("doc_id").agg(*lists, settled)
+
+    pieces = known.join(answers, "doc_id").select("doc_id", "version", "text", "repeated", "unsettled", own_spans("settled")).mapInArrow(pieces_of, PIECES)
     spans = pieces.repartition("block").sortWithinPartitions("block").mapInArrow(repeated_spans, SPANS)
-    spans = spans.repartition(*key).groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    found = known.join(spans, key, "left").select("doc_id", "text", "spans")
-    whole = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<struct<start: long, end: long>>").alias("spans"))
+    spans = spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
+    found = known.join(spans, "doc_id", "left").select("doc_id", "text", own_spans("spans"))
+    whole = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<struct<version: long, start: long, end: long>>").alias("spans"))
     return found.unionByName(whole).mapInArrow(without_spans, KEPT)
