@@ -118,7 +118,8 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> Pieces:
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers_of(_BASE, len(codes)), out=sums[1:])
     piece = mix((sums[end - 7] - sums[start]) * powers_of(_INVERSE, len(codes))[start] + (end - start).astype(np.uint64))
-    return Pieces(lowest[new].view(np.int64), piece.view(np.int64), text[new], start, end)
+    # Six bytes tell anchors apart well enough: two that agree by chance only share a task. Zeros beside zeros take no room in a shuffle.
+    return Pieces((lowest[new] << np.uint64(16)).view(np.int64), piece.view(np.int64), text[new], start, end)
 
 
 def stretches(found: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +150,7 @@ def asked_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, settled = found.taken(np.sort(order[single & ~repeated])), found.taken(np.sort(order[repeated]))
         first, last = stretches(settled)
         text, start, end = settled.text[first], settled.start[first] - offsets[settled.text[first]], settled.end[last] - offsets[settled.text[first]]
-        spread = settled.piece[first] ^ mix(ids_of(batch, text).astype(np.uint64)).view(np.int64)
+        spread = mix(ids_of(batch, text).astype(np.uint64)).view(np.int64)
         none = np.zeros(len(asked.text), np.int64)
         columns = [(asked.anchor, spread), (asked.piece, batch.column("version").to_numpy()[text]), (ids_of(batch, asked.text), ids_of(batch, text)), (none, start), (none, end)]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).astype(np.int64)) for parts in columns], ["anchor", "piece", "doc_id", "start", "end"])
@@ -168,7 +169,7 @@ def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, size=BLOCK):
         lists = batch.column("settled")
         text, (_, start, end) = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().flatten()
-        spread = mix(ids_of(batch, text).astype(np.uint64) + mix(start.to_numpy().astype(np.uint64))).view(np.int64)
+        spread = mix(ids_of(batch, text).astype(np.uint64)).view(np.int64)
         key = (batch.column(c).take(pa.array(text)) for c in ("doc_id", "version"))
         yield pa.RecordBatch.from_arrays([pa.array(spread), pa.nulls(len(text), pa.binary()), *key, start, end], names)
         data, offsets = text_bytes(batch.column("text"))
@@ -177,7 +178,7 @@ def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = stretches(own)
         whole = data.tobytes()
         pieces = [None] * len(first) + [whole[a:b] for a, b in zip(unsettled.start.tolist(), unsettled.end.tolist())]
-        spread = own.piece[first] ^ mix(own.start[first].astype(np.uint64)).view(np.int64)
+        spread = mix(ids_of(batch, own.text[first]).astype(np.uint64)).view(np.int64)
         block, text = np.concatenate([spread, unsettled.anchor]), np.concatenate([own.text[first], unsettled.text])
         start, end = np.concatenate([own.start[first], unsettled.start]), np.concatenate([own.end[last], unsettled.end])
         columns = [pa.array(block), pa.array(pieces, pa.binary()), *(batch.column(c).take(pa.array(text)) for c in ("doc_id", "version"))]
@@ -282,7 +283,7 @@ def remove_repeats(docs: DataFrame, column: str = "text") -> DataFrame:
     answers = known.select("doc_id", "version", "text").mapInArrow(asked_of, ASKED).select("*", *bounds)
     answers = answers.withColumn("repeated", F.col("doc_id") > F.min("doc_id").over(same))
     answers = answers.where("end > 0 or repeated or first_piece < last_piece and first_doc_id < last_doc_id")
-    answers = answers.select("doc_id", "piece", "start", "end", "repeated")
+    answers = answers.select("piece", "doc_id", "start", "end", "repeated")
     lists = [F.collect_set(F.when((F.col("end") == 0) & which, F.col("piece"))).alias(name) for which, name in ((F.col("repeated"), "repeated"), (~F.col("repeated"), "unsettled"))]
     settled = F.collect_list(F.when(F.col("end") > 0, F.struct(F.col("piece").alias("version"), "start", "end"))).alias("settled")
     answers = answers.repartition("doc_id").groupBy("doc_id").agg(*lists, settled)
