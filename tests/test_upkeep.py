@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,8 @@ from starforge.functions.text import redecoded
 from starforge.models import football, listening
 from starforge.operators.quality import DataQualityError
 from starforge.plans import football as football_plans
-from starforge.plans import upkeep
+from starforge.plans import jobs, upkeep
+from starforge.specs import LOG_RECORD_SCHEMA
 from tests.conftest import assert_same_rows, duck_rows
 
 
@@ -91,3 +93,32 @@ def test_listeners_get_unheard_artists_of_their_taste(spark):
     found = listening.recommend_artists(log).collect()
     assert {r.user_id: r.artist for r in found if r.rank == 1 and r.user_id < 100} == {1: "rock 3", 2: "jazz 1"}
     assert not {(str(r.user_id), r.artist) for r in found} & {(user, artist) for _, user, artist in rows}
+
+
+def test_erased_users_stay_away_after_a_rebuild(spark, tiny_dir, tmp_path):
+    songs, log, star = f"{tmp_path}/songs", f"{tmp_path}/log", f"{tmp_path}/star"
+    spark.read.parquet(f"{tiny_dir}/song_data.parquet").write.json(songs)
+    events = spark.read.parquet(f"{tiny_dir}/log_data.parquet")
+    day = F.timestamp_millis("ts").cast("date")
+    # A day that only one erased user has: its folder must end up empty.
+    alone = events.where("userId != '' and page = 'NextSong'").limit(1).withColumns({"userId": F.lit("9001"), "ts": F.lit(1_700_000_000_000)})
+    levels = {"year": F.year(day), "month": F.date_format(day, "MM"), "day": F.date_format(day, "yyyy-MM-dd")}
+    events.union(alone).withColumns(levels).write.partitionBy(*levels).json(log)
+    jobs.run_lake(spark, songs, log, star)
+
+    def state():
+        tables = {"log_data": spark.read.schema(LOG_RECORD_SCHEMA).json(log).select(*LOG_RECORD_SCHEMA.fieldNames())}
+        tables |= {name: spark.read.parquet(f"{star}/{name}") for name in ("users", "songplays")}
+        return {name: Counter(map(str, table.collect())) for name, table in tables.items()}
+
+    user = events.where("userId != '' and page = 'NextSong'").agg(F.min(F.col("userId").cast("int"))).first()[0]
+    ids, before = [user, 9001, 123456], state()
+    own = lambda row: any(f"userId='{i}'" in row or f"user_id={i}," in row for i in ids)
+    expected = {name: Counter({row: n for row, n in rows.items() if not own(row)}) for name, rows in before.items()}
+    report = {r[0]: tuple(r)[1:] for r in upkeep.erase_users(spark, ids, log, star).collect()}
+    assert state() == expected
+    sizes = {name: (before[name].total(), expected[name].total()) for name in before}
+    assert report == {name: (b, b - a, a) for name, (b, a) in sizes.items()} and all(r[1] for r in report.values())
+    assert [r.rows_removed for r in upkeep.erase_users(spark, ids, log, star).collect()] == [0, 0, 0]
+    jobs.run_lake(spark, songs, log, star)
+    assert state()["users"] == expected["users"]
