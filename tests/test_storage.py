@@ -28,3 +28,13 @@ def test_repetitive_rows_take_little_space(spark, tmp_path):
     write_parquet_partitioned(rows, f"{tmp_path}/t", ["year"])
     assert sum(f.stat().st_size for f in Path(tmp_path, "t").rglob("*.parquet")) < 50_000
     assert spark.read.parquet(f"{tmp_path}/t").select("id", "song", "year").exceptAll(rows.withColumn("year", F.lit(2024))).isEmpty()
+
+
+def test_compressed_json_files_are_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"n": 1}\n')
+    (tmp_path / "b.json.gz").write_bytes(gzip.compress(b'{"n": 2}\n'))
+    (tmp_path / "c.txt").write_text('{"n": 3}\n')
+    spec = TableSpec("numbers", T.StructType.fromDDL("n int"))
+    for rows in (scan_json_tree(spark, str(tmp_path), spec.schema), stage_json_by_name(spark, str(tmp_path), spec),
+                 stage_json_by_paths(spark, str(tmp_path), spec, ["$.n"])):
+        assert {r.n for r in rows.collect()} == {1, 2}
