@@ -9,14 +9,18 @@ Plays carry ``song``, ``artist`` and ``length``; song records carry
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _wording(title: str, artist: str) -> Column:
+    """16 bytes that stand for a title and an artist name, NULL if either is. Joins on them need not move the texts."""
+    return F.unhex(F.md5(F.concat(F.length(title).cast("string"), F.lit(":"), title, artist)))
+
+
 def _catalogue(songs: DataFrame) -> DataFrame:
     return songs.select(
-        F.col("title").alias("__title"),
-        F.col("artist_name").alias("__artist_name"),
+        _wording("title", "artist_name").alias("__catalogue_wording"),
         F.col("duration").alias("__duration"),
         "song_id",
         "artist_id",
@@ -31,25 +35,19 @@ def join_on_artist(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def join_exact_song(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Inner join on title, artist name and exact duration. Unmatched plays are dropped."""
+    plays = plays.withColumn("__wording", _wording("song", "artist"))
     cat = _catalogue(songs)
-    cond = (
-        (plays["song"] == cat["__title"])
-        & (plays["artist"] == cat["__artist_name"])
-        & (plays["length"] == cat["__duration"])
-    )
-    return plays.join(cat, cond, "inner").drop("__title", "__artist_name", "__duration")
+    cond = (plays["__wording"] == cat["__catalogue_wording"]) & (plays["length"] == cat["__duration"])
+    return plays.join(cat, cond, "inner").drop("__wording", "__catalogue_wording", "__duration")
 
 
 def join_left_rounded(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Left join on title, artist name and both durations rounded to whole seconds
     (halves away from zero). Unmatched plays keep NULL ids; several matches repeat the play."""
+    plays = plays.withColumns({"__wording": _wording("song", "artist"), "__seconds": F.round("length", 0)})
     cat = _catalogue(songs).withColumn("__rounded", F.round("__duration", 0))
-    cond = (
-        (plays["song"] == cat["__title"])
-        & (plays["artist"] == cat["__artist_name"])
-        & (F.round(plays["length"], 0) == cat["__rounded"])
-    )
-    return plays.join(cat, cond, "left").drop("__title", "__artist_name", "__duration", "__rounded")
+    cond = (plays["__wording"] == cat["__catalogue_wording"]) & (plays["__seconds"] == cat["__rounded"])
+    return plays.join(cat, cond, "left").drop("__wording", "__seconds", "__catalogue_wording", "__duration", "__rounded")
 
 
 def join_lookup_first(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

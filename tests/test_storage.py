@@ -38,3 +38,9 @@ def test_compressed_json_files_are_read(spark, tmp_path):
     for rows in (scan_json_tree(spark, str(tmp_path), spec.schema), stage_json_by_name(spark, str(tmp_path), spec),
                  stage_json_by_paths(spark, str(tmp_path), spec, ["$.n"])):
         assert {r.n for r in rows.collect()} == {1, 2}
+
+
+def test_song_joins_do_not_move_texts(spark, tiny_dir):
+    for fact in (music.fact_songplays_scheduled, music.fact_songplays_warehouse):
+        joins = _joins(fact(*_inputs(spark, tiny_dir)))
+        assert joins and not any("song#" in line or "title#" in line for line in joins)
