@@ -211,8 +211,10 @@ def fact_songplays_warehouse(log: DataFrame, song_raw: DataFrame, first: int | N
     joined = join_exact_song(plays(log), song_raw)
     rows = _fact_columns(joined, epoch_to_timestamp("ts", "ms"))
     order = ["ts", "sessionId", "itemInSession", "song_id", "artist_id"]
-    numbered = _numbered(rows if first is None else preview(rows, first, order), order)
-    return numbered.select(*FACT_COLUMNS)
+    if first is None:
+        return _numbered(rows, order).select(*FACT_COLUMNS)
+    few = preview(rows, first, order)
+    return few.withColumn("songplay_id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long")).select(*FACT_COLUMNS)
 
 
 FACT_SONGPLAYS_WAREHOUSE_SQL = """

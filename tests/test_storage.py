@@ -44,3 +44,7 @@ def test_song_joins_do_not_move_texts(spark, tiny_dir):
     for fact in (music.fact_songplays_scheduled, music.fact_songplays_warehouse):
         joins = _joins(fact(*_inputs(spark, tiny_dir)))
         assert joins and not any("song#" in line or "title#" in line for line in joins)
+
+
+def test_a_preview_matches_plays_once(spark, tiny_dir):
+    assert len(_joins(music.fact_songplays_warehouse(*_inputs(spark, tiny_dir), first=5))) == 1
