@@ -127,6 +127,9 @@ def load_append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     db = _db("append")
     table = loads.create_table(spark, SONGPLAYS_HASHED, f"{folder}/songplays", database=db, drop=True)
     fact = music.fact_songplays_scheduled(_t(spark, data_dir, "log_data"), _t(spark, data_dir, "song_data"))
+    # Stored first, so that the plays are matched once for both appends.
+    fact.write.parquet(f"{folder}/rows")
+    fact = spark.read.schema(fact.schema).parquet(f"{folder}/rows")
     loads.load_append(fact, table)
     loads.load_append(fact, table)
     return _released(spark, db, f"{folder}/songplays", SONGPLAYS_HASHED)

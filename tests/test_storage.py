@@ -48,3 +48,9 @@ def test_song_joins_do_not_move_texts(spark, tiny_dir):
 
 def test_a_preview_matches_plays_once(spark, tiny_dir):
     assert len(_joins(music.fact_songplays_warehouse(*_inputs(spark, tiny_dir), first=5))) == 1
+
+
+def test_both_appends_load_the_same_computed_rows(spark, tiny_dir, monkeypatch):
+    fact = music.fact_songplays_scheduled
+    monkeypatch.setattr(music, "fact_songplays_scheduled", lambda *inputs: fact(*inputs).withColumn("level", F.expr("uuid()")))
+    assert load_plans.load_append_songplays(spark, tiny_dir).groupBy("level").count().where("count != 2").isEmpty()
