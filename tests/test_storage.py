@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from starforge.models import music
 from starforge.operators.sinks import write_parquet_partitioned
 from starforge.plans import loads as load_plans
+from starforge.plans import upkeep
 from starforge.sources.json_files import scan_json_tree, stage_json_by_name, stage_json_by_paths
 from starforge.specs import TableSpec
 
@@ -54,3 +55,10 @@ def test_both_appends_load_the_same_computed_rows(spark, tiny_dir, monkeypatch):
     fact = music.fact_songplays_scheduled
     monkeypatch.setattr(music, "fact_songplays_scheduled", lambda *inputs: fact(*inputs).withColumn("level", F.expr("uuid()")))
     assert load_plans.load_append_songplays(spark, tiny_dir).groupBy("level").count().where("count != 2").isEmpty()
+
+
+def test_compressed_files_stay_compressed_when_rows_are_erased(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "n int, day string")
+    rows.write.partitionBy("day").json(f"{tmp_path}/t", compression="gzip")
+    assert upkeep.erase_rows(spark, f"{tmp_path}/t", "json", rows.schema, F.col("n") == 1, ["day"]) == (3, 1, 2)
+    assert {f.suffix for f in Path(tmp_path, "t").rglob("part-*")} == {".gz"}
