@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.keys import sequence_key
 from starforge.functions.time import epoch_to_timestamp
 from starforge.models.music import HOUR_MS, PLAY_PAGE, play_events, plays
 
@@ -119,28 +120,43 @@ UNION ALL SELECT 3, 'Submit Upgrade', (SELECT count(*) FROM three)
 """
 
 
-def related_artists(log: DataFrame, n: int = 10, artist_block: int = ARTIST_BLOCK) -> DataFrame:
-    """For each artist, the ``n`` artists played in the most sessions with it; ties go to the smaller name.
+def _numbered_artists(log: DataFrame) -> DataFrame:
+    """Every played artist with its place in the order of names, so that numbers can stand for names and sort as they do."""
+    names = plays(log).where("artist is not null").select("artist").distinct()
+    return sequence_key(names, ["artist"], F.substring("artist", 1, 5), name="number").select("artist", F.col("number").cast("int").alias("number"))
+
+
+def _most_shared(log: DataFrame, numbers: DataFrame, n: int, artist_block: int = ARTIST_BLOCK) -> DataFrame:
+    """For the number of each artist, those of the ``n`` artists played in the most sessions with it.
 
     Each two artists of a session are counted once. The artists of a long session are dealt into parts, and every two
-    parts meet in a task of their own.
+    parts meet in a task of their own. A pair is one long, as there are far more pairs than plays.
     """
-    heard = plays(log).where("artist is not null").select("sessionId", "artist").distinct()
+    heard = plays(log).select("sessionId", "artist").join(numbers, "artist").select("sessionId", "number").distinct()
     sizes = heard.groupBy("sessionId").agg((F.floor(F.count("*") / artist_block) + 1).cast("int").alias("parts"))
-    dealt = heard.join(sizes, "sessionId").withColumn("part", F.pmod(F.xxhash64("artist"), "parts").cast("int"))
+    dealt = heard.join(sizes, "sessionId").withColumn("part", F.pmod(F.xxhash64("number"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    part = lambda c: F.collect_list(F.when(c, F.col("artist")))
+    part = lambda c: F.collect_list(F.when(c, F.col("number")))
     low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
     met = dealt.groupBy("sessionId", low, high).agg(
         part(F.col("part") <= F.col("other")).alias("some"), part(F.col("part") >= F.col("other")).alias("others"))
     # Within one part every pair would come twice, so only the one in order of names is taken.
     pairs = met.withColumn("a", F.explode("some")).select("low", "high", "a", F.explode("others").alias("b")).where("low < high or a < b")
-    shared = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("shared_sessions"))
-    sides = F.array(F.struct(F.col("a").alias("artist"), F.col("b").alias("related_artist")), F.struct(F.col("b").alias("artist"), F.col("a").alias("related_artist")))
+    pair = F.shiftleft(F.least("a", "b").cast("long"), 32) + F.greatest("a", "b")
+    shared = pairs.groupBy(pair.alias("pair")).agg(F.count("*").alias("shared_sessions"))
+    a, b = F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    sides = F.array(F.struct(a.alias("number"), b.alias("related")), F.struct(b.alias("number"), a.alias("related")))
     both = shared.select("shared_sessions", F.inline(sides))
-    best = Window.partitionBy("artist").orderBy(F.desc("shared_sessions"), "related_artist")
-    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return ranked.select("artist", F.col("rank").cast("int").alias("rank"), "related_artist", "shared_sessions")
+    best = Window.partitionBy("number").orderBy(F.desc("shared_sessions"), "related")
+    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+
+
+def related_artists(log: DataFrame, n: int = 10, artist_block: int = ARTIST_BLOCK) -> DataFrame:
+    """For each artist, the ``n`` artists played in the most sessions with it; ties go to the smaller name."""
+    numbers = _numbered_artists(log)
+    others = numbers.select(F.col("artist").alias("related_artist"), F.col("number").alias("related"))
+    named = _most_shared(log, numbers, n, artist_block).join(numbers, "number").join(others, "related")
+    return named.select("artist", F.col("rank").cast("int").alias("rank"), "related_artist", "shared_sessions")
 
 
 RELATED_ARTISTS_SQL = """

@@ -68,3 +68,15 @@ def test_closest_pairs_match_brute_force(spark):
     found = closest_pairs(spark.createDataFrame([*wanted], "a string, b string"), spark.createDataFrame([*known], "c string, d string"), ("a", "b"), ("c", "d"))
     assert sorted(tuple(r) for r in found.select("a", "b", "c", "d", "edits").collect()) == sorted(expected)
     assert expected
+
+
+def test_artist_numbers_follow_the_names(spark):
+    # Names made up for this test, some of them alike in their first letters.
+    names = ["The Bb", "The Ba", "the Ba", "Émile", "Emile", "", "Z", "😀", "￮", "The B"]
+    log = spark.createDataFrame([(1, i, "NextSong", name) for i, name in enumerate([*names, *names, None])], "sessionId long, itemInSession long, page string, artist string")
+    assert {r.artist: r.number for r in listening._numbered_artists(log).collect()} == {name: i for i, name in enumerate(sorted(names))}
+
+
+def test_names_do_not_travel_with_pairs_of_artists(spark, small_dir):
+    log = spark.read.parquet(f"{small_dir}/log_data.parquet")
+    assert "string" not in dict(listening._most_shared(log, listening._numbered_artists(log), 2).dtypes).values()
