@@ -177,17 +177,18 @@ def recommend_artists(log: DataFrame, n: int = 10, neighbours: int = 50) -> Data
     ``neighbours`` of an artist that share most sessions with it count, so the work grows with the artists that listeners
     know. A listener gets fewer than ``n`` only if no more artists share a session with what they play.
     """
-    known = plays(log).where("artist is not null and userId != ''")
-    sessions = known.groupBy("artist").agg(F.count_distinct("sessionId").alias("sessions"))
-    near = related_artists(log, neighbours).join(sessions, "artist")
-    near = near.join(sessions.select(F.col("artist").alias("related_artist"), F.col("sessions").alias("others")), "related_artist")
-    near = near.select("artist", "related_artist", (F.col("shared_sessions") / F.sqrt(F.col("sessions") * F.col("others"))).alias("nearness"))
-    heard = known.groupBy(F.col("userId").cast("int").alias("user_id"), "artist").agg(F.log1p(F.count("*")).alias("weight"))
-    scored = heard.join(near, "artist").groupBy("user_id", F.col("related_artist").alias("artist")).agg(
+    numbers = _numbered_artists(log)
+    known = plays(log).where("userId != ''").join(numbers, "artist").select(F.col("userId").cast("int").alias("user_id"), "number", "sessionId")
+    sessions = known.groupBy("number").agg(F.count_distinct("sessionId").alias("sessions"))
+    near = _most_shared(log, numbers, neighbours).join(sessions, "number")
+    near = near.join(sessions.select(F.col("number").alias("related"), F.col("sessions").alias("others")), "related")
+    near = near.select("number", "related", (F.col("shared_sessions") / F.sqrt(F.col("sessions") * F.col("others"))).alias("nearness"))
+    heard = known.groupBy("user_id", "number").agg(F.log1p(F.count("*")).alias("weight"))
+    scored = heard.join(near, "number").groupBy("user_id", F.col("related").alias("number")).agg(
         F.round(F.sum(F.col("weight") * F.col("nearness")), 9).alias("score"))
-    unheard = scored.join(heard.select("user_id", "artist"), ["user_id", "artist"], "left_anti")
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "artist")
-    ranked = unheard.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    unheard = scored.join(heard.select("user_id", "number"), ["user_id", "number"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "number")
+    ranked = unheard.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).join(numbers, "number")
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "artist", "score")
 
 
