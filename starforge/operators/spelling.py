@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,10 +55,13 @@ def closest_pairs(wanted: DataFrame, known: DataFrame, left: tuple[str, str], ri
     ``left`` and ``right`` name the two text columns of either side; the names differ, and each side's pairs are distinct.
     Ties give several rows. Texts are compared by code points.
     """
-    looked_up = wanted.select(*left, F.explode(_keys(F.col(left[0]), F.col(left[1]), _possible_parts)).alias("key"))
-    indexed = known.select(*right, F.explode(_keys(F.col(right[0]), F.col(right[1]), _own_parts)).alias("key"))
-    candidates = looked_up.join(indexed, "key").select(*left, *right).distinct()
+    # Each pair has many keys, so a number goes with them in place of its texts. Should two pairs share a number, both are compared.
+    wanted = wanted.withColumn("__wanted", F.xxhash64(*left))
+    known = known.select(*right, F.xxhash64(*right).alias("__known"))
+    looked_up = wanted.select("__wanted", F.explode(_keys(F.col(left[0]), F.col(left[1]), _possible_parts)).alias("key"))
+    indexed = known.select("__known", F.explode(_keys(F.col(right[0]), F.col(right[1]), _own_parts)).alias("key"))
+    candidates = looked_up.join(indexed, "key").select("__wanted", "__known").distinct()
     edits = F.levenshtein(left[0], right[0]) + F.levenshtein(left[1], right[1])
-    near = candidates.withColumn("edits", edits).where("edits <= 2")
-    fewest = near.groupBy(*left).agg(F.min("edits").alias("edits"))
-    return near.join(fewest, [*left, "edits"]).join(wanted, [*left])
+    near = candidates.join(known, "__known").join(wanted, "__wanted").withColumn("edits", edits).where("edits <= 2")
+    fewest = F.min("edits").over(Window.partitionBy(*left))
+    return near.withColumn("__fewest", fewest).where("edits = __fewest").drop("__wanted", "__known", "__fewest")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -80,3 +81,10 @@ def test_artist_numbers_follow_the_names(spark):
 def test_names_do_not_travel_with_pairs_of_artists(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/log_data.parquet")
     assert "string" not in dict(listening._most_shared(log, listening._numbered_artists(log), 2).dtypes).values()
+
+
+def test_texts_do_not_travel_with_their_keys(spark):
+    one, other = spark.createDataFrame([("a", "b")], "a string, b string"), spark.createDataFrame([("a", "bc")], "c string, d string")
+    plan = closest_pairs(one, other, ("a", "b"), ("c", "d"))._jdf.queryExecution().executedPlan().toString()
+    kept = re.findall(r"\), \[([^\[\]]*)\], false, \[key#", plan)
+    assert kept and all(re.fullmatch(r"__(wanted|known)#\d+L", columns) for columns in kept)
