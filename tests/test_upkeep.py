@@ -55,6 +55,7 @@ def test_bad_lines_are_set_aside_and_none_is_lost(spark, tmp_path):
         assert {(str(r[0]), *r[1:]) for r in report.collect()} == {("2024-11-15", 6, 2, 3, 1), ("2024-11-16", 4, 2, 1, 1)}
     staged = spark.read.parquet(f"{tmp_path}/staged").where("artist is not null").distinct().collect()
     assert [(r.artist, r.user_id, r.ts, r.session_id, r.item_in_session) for r in staged] == [("A {b}", None, good["ts"], 5, 7)]
+    assert all(f.name.endswith(".zstd.parquet") for f in Path(tmp_path, "staged").glob("part-*"))
     aside = spark.read.parquet(f"{tmp_path}/aside")
     assert {(r.line, r.reason) for r in aside.collect()} == {
         (lines["2024-11-15"][1], "malformed"), ("", "malformed"), ("[1]", "malformed"), ('"text"', "malformed"),
