@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.sinks import REPETITIVE_ROWS
 from starforge.specs import TableSpec
 
 
@@ -113,6 +114,10 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType | str) ->
     return spark.read.schema(schema).parquet(f"{path}/version-{complete[-1]}")
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    return f"{path}/version-{max([number for number, _ in _versions(spark, path)], default=-1) + 1}"
+
+
 def replace_with(df: DataFrame, path: str) -> DataFrame:
     """Make ``df`` the next version of the table at ``path`` and return it as read back.
 
@@ -120,16 +125,22 @@ def replace_with(df: DataFrame, path: str) -> DataFrame:
     owner of the table removes them, so readers of one are not disturbed.
     """
     spark = df.sparkSession
-    number = max([number for number, _ in _versions(spark, path)], default=-1) + 1
-    df.write.parquet(f"{path}/version-{number}")
-    return spark.read.schema(df.schema).parquet(f"{path}/version-{number}").select(*df.columns)
+    version = _next_version(spark, path)
+    df.write.options(**REPETITIVE_ROWS).parquet(version)
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int, int]:
-    """Rows before, added, removed and after. Rows are compared on all columns, NULLs equal, each repeat counting as a row."""
+    """Rows before, added, removed and after. Rows are compared on all columns, NULLs equal, each repeat counting as a row.
+
+    Two hashes, 16 bytes together, stand for a row, so that whole rows need not move.
+    """
     sides = before.select("*", F.lit(1).alias("__before"), F.lit(0).alias("__after")).unionByName(
         after.select("*", F.lit(0).alias("__before"), F.lit(1).alias("__after")))
-    counts = sides.groupBy(*after.columns).agg(F.sum("__before").alias("b"), F.sum("__after").alias("a"))
+    values = [value for c in after.columns for value in (F.isnull(c), F.col(c))]  # a hash alone passes over NULLs
+    row = [F.xxhash64(F.lit(seed), *values).alias(f"__row{seed}") for seed in (1, 2)]
+    counts = (sides.select(*row, "__before", "__after").groupBy("__row1", "__row2")
+              .agg(F.sum("__before").alias("b"), F.sum("__after").alias("a")))
     more = lambda x, y: F.sum(F.greatest(F.col(x) - F.col(y), F.lit(0)))
     return tuple(n or 0 for n in counts.agg(F.sum("b"), more("a", "b"), more("b", "a"), F.sum("a")).first())
 
@@ -137,9 +148,16 @@ def changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int, int]:
 def refresh(df: DataFrame, path: str) -> tuple[int, int, int, int]:
     """Make the table at ``path`` hold exactly the rows of ``df``, and return its :func:`changes`.
 
-    A new version is written only if a row differs.
+    ``df`` is computed once, into a folder that becomes the new version only if a row differs and goes otherwise.
     """
-    found = changes(read_current(df.sparkSession, path, df.schema), df)
+    spark = df.sparkSession
+    before, version = read_current(spark, path, df.schema), _next_version(spark, path)
+    df.write.options(**REPETITIVE_ROWS).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(version)
+    found = changes(before, spark.read.schema(df.schema).parquet(version))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if found[1] or found[2]:
-        replace_with(df, path)
+        files.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")).close()
+    else:
+        files.delete(folder, True)
     return found
