@@ -23,7 +23,7 @@ def create_table(spark: SparkSession, spec: TableSpec, location: str, database:
     """Create the spec's table at ``location`` if it does not exist; drop it first when asked.
 
     The table is unpartitioned so that positional inserts keep the declared
-    column order.
+    column order. Its files are written as ``REPETITIVE_ROWS``.
     """
     name = f"{database}.{spec.name}" if database else spec.name
     if database:
@@ -31,7 +31,8 @@ def create_table(spark: SparkSession, spec: TableSpec, location: str, database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{parent}/_database'")
     if drop:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION '{location}'")
+    options = ", ".join(f"'{key}' '{value}'" for key, value in REPETITIVE_ROWS.items())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet OPTIONS ({options}) LOCATION '{location}'")
     return name
 
 
@@ -46,9 +47,17 @@ def load_dimension(df: DataFrame, table: str, truncate: bool = False) -> None:
 
 
 def append_unseen(df: DataFrame, table: str, key: Sequence[str]) -> None:
-    """Append only rows whose key is not already in ``table`` (reruns add nothing)."""
+    """Append only rows whose key is not already in ``table`` (reruns add nothing).
+
+    The keys are compared by themselves first: whole rows move only if some are in the table and others are not.
+    A row with a NULL in its key is never taken to be in the table.
+    """
     existing = df.sparkSession.table(table).select(*key).distinct()
-    df.join(existing, list(key), "left_anti").write.insertInto(table, overwrite=False)
+    keys = df.select(*key).distinct().join(existing.withColumn("__stored", F.lit(True)), list(key), "left")
+    unseen, seen = keys.agg(F.count_if(F.col("__stored").isNull()), F.count("__stored")).first()
+    if unseen:
+        rows = df.join(existing, list(key), "left_anti").select(df.columns) if seen else df
+        rows.write.insertInto(table, overwrite=False)
 
 
 def upsert_last_wins(target: DataFrame, batch: DataFrame, key: Sequence[str],

@@ -109,8 +109,9 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
     names = {spec.name: loads.create_table(spark, spec, f"{location}/{spec.name}", database, drop=rebuild)
              for spec in specs}
 
-    loads.load_dimension(stage_json_by_paths(spark, log_path, STAGING_EVENTS, LOG_JSON_PATHS),
-                         names["staging_events"], truncate=True)
+    # Events of one user follow each other, so that their equal texts take little space here and wherever they move from here.
+    staged = stage_json_by_paths(spark, log_path, STAGING_EVENTS, LOG_JSON_PATHS).sortWithinPartitions("user_agent", "location", "user_id", "ts")
+    loads.load_dimension(staged, names["staging_events"], truncate=True)
     loads.load_dimension(stage_json_by_name(spark, song_path, STAGING_SONGS), names["staging_songs"],
                          truncate=True)
     events = staged_as_log(spark.table(names["staging_events"]))
@@ -118,7 +119,8 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
 
     if preset == "scheduled":
         fact = music.fact_songplays_scheduled(events, songs)
-        loads.append_unseen(fact, names["songplays"], ["songplay_id"])
+        # The hash songplay_id stands for these two columns, which take less space.
+        loads.append_unseen(fact, names["songplays"], ["session_id", "start_time"])
         loaded = spark.table(names["songplays"]).select("start_time").distinct()
         time = loaded.select("start_time", *calendar_parts("start_time", "sun0"))
     else:
