@@ -22,7 +22,7 @@ from starforge.models import football, music, sessions
 from starforge.operators import loads, quality, sinks
 from starforge.operators.matching import join_lookup_first
 from starforge.plans.loads import SCHEDULED_LOAD_CHECKS, merge_users
-from starforge.session import configure
+from starforge.session import configure, run_folder
 from starforge.sources.csv_files import scan_csv_inferred, union_csv_files
 from starforge.sources.json_files import render_run_path, scan_json_tree, stage_json_by_name, stage_json_by_paths
 from starforge.specs import (
@@ -171,7 +171,10 @@ def merge_keyed_batch(spark: SparkSession, song_root: str, log_root: str, out: s
     """
     song_raw = scan_json_tree(spark, song_root, SONG_RECORD_SCHEMA)
     log_raw = scan_json_tree(spark, log_root, LOG_RECORD_SCHEMA)
-    plays = music.plays(log_raw)
+    # Stored once, as the merge reads the plays several times; those of one user follow each other and take little space.
+    folder = f"{run_folder(spark, 'keyed_plays')}/plays"
+    sinks.write_repetitive(music.plays(log_raw), folder, ["userAgent", "location", "userId", "ts"])
+    plays = spark.read.schema(LOG_RECORD_SCHEMA).parquet(folder)
     users = loads.read_current(spark, f"{out}/users", KEYED_SCHEMAS["users"])
     loads.replace_with(merge_users(users, plays), f"{out}/users")
 
@@ -182,23 +185,23 @@ def merge_keyed_batch(spark: SparkSession, song_root: str, log_root: str, out: s
     artists = loads.replace_with(loads.insert_if_absent(artists, music.dim_artists(song_raw), ["artist_id"]),
                                  f"{out}/artists")
     time = loads.read_current(spark, f"{out}/time", TIME.schema)
-    loads.replace_with(loads.insert_if_absent(time, music.dim_time(log_raw, "ms", "mon0"), ["start_time"]),
+    loads.replace_with(loads.insert_if_absent(time, music.dim_time(plays, "ms", "mon0"), ["start_time"]),
                        f"{out}/time")
 
     fact_schema = KEYED_SCHEMAS["songplays"]
     current = loads.read_current(spark, f"{out}/songplays", fact_schema)
-    matched = join_lookup_first(plays, songs, artists).select(
-        epoch_to_timestamp("ts", "ms").alias("start_time"),
-        F.col("userId").cast("int").alias("user_id"), "level", "song_id", "artist_id",
-        F.col("sessionId").cast("int").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"), F.col("itemInSession").cast("int").alias("item_in_session"),
-        "ts")
-    fresh = loads.first_per_key(matched, list(KEYED_SONGPLAYS_KEY), ["ts"])
-    unseen = fresh.join(current.select(*KEYED_SONGPLAYS_KEY), list(KEYED_SONGPLAYS_KEY), "left_anti")
+    events = plays.select(
+        F.col("userId").cast("int").alias("user_id"), "level", F.col("sessionId").cast("int").alias("session_id"),
+        "location", F.col("userAgent").alias("user_agent"), F.col("itemInSession").cast("int").alias("item_in_session"),
+        "ts", "song", "artist", "length")
+    unseen = events.join(current.select(*KEYED_SONGPLAYS_KEY), list(KEYED_SONGPLAYS_KEY), "left_anti")
+    fresh = join_lookup_first(loads.first_per_key(unseen, list(KEYED_SONGPLAYS_KEY), ["ts"]), songs, artists)
     start = current.agg(F.max("songplay_id")).collect()[0][0]
-    numbered = sequence_key(unseen, ["ts", "session_id", "item_in_session"],
+    numbered = sequence_key(fresh.drop("song", "artist", "length").sortWithinPartitions("user_agent", "location", "user_id", "ts"),
+                            ["ts", "session_id", "item_in_session"],
                             F.floor(F.col("ts") / F.lit(music.HOUR_MS)), name="songplay_id",
                             start=0 if start is None else start + 1)
+    numbered = numbered.withColumn("start_time", epoch_to_timestamp("ts", "ms"))
     merged = current.unionByName(numbered.select(*fact_schema.fieldNames()))
     loads.replace_with(merged, f"{out}/songplays")
 
