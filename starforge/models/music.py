@@ -209,10 +209,13 @@ def fact_songplays_warehouse(log: DataFrame, song_raw: DataFrame, first: int | N
     itemInSession, song_id, artist_id) order. With ``first``, only so many of the
     earliest rows, chosen before they are numbered."""
     joined = join_exact_song(plays(log), song_raw)
-    rows = _fact_columns(joined, epoch_to_timestamp("ts", "ms"))
     order = ["ts", "sessionId", "itemInSession", "song_id", "artist_id"]
     if first is None:
-        return _numbered(rows, order).select(*FACT_COLUMNS)
+        # Plays of one user follow each other where they are dealt out again, so that their equal texts take little space.
+        narrow = joined.select("userId", "level", "location", "userAgent", *order)
+        numbered = _numbered(narrow.sortWithinPartitions("userAgent", "location", "userId", "ts"), order)
+        return _fact_columns(numbered, epoch_to_timestamp("ts", "ms"), "songplay_id").select(*FACT_COLUMNS)
+    rows = _fact_columns(joined, epoch_to_timestamp("ts", "ms"))
     few = preview(rows, first, order)
     return few.withColumn("songplay_id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long")).select(*FACT_COLUMNS)
 

@@ -13,18 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _wording(title: str, artist: str) -> Column:
-    """16 bytes that stand for a title and an artist name, NULL if either is. Joins on them need not move the texts."""
-    return F.unhex(F.md5(F.concat(F.length(title).cast("string"), F.lit(":"), title, artist)))
-
-
-def _catalogue(songs: DataFrame) -> DataFrame:
-    return songs.select(
-        _wording("title", "artist_name").alias("__catalogue_wording"),
-        F.col("duration").alias("__duration"),
-        "song_id",
-        "artist_id",
-    )
+def _recording(title: str, artist: str, seconds: Column) -> Column:
+    """16 bytes that stand for a title, an artist name and a length, NULL if any is. Joins on them need not move the values."""
+    length = (seconds + F.lit(0.0)).cast("string")  # the sum turns -0.0 into 0.0
+    return F.unhex(F.md5(F.concat(F.length(title).cast("string"), F.lit(":"), title, artist, F.lit(":"), length)))
 
 
 def join_on_artist(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -35,19 +27,17 @@ def join_on_artist(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def join_exact_song(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Inner join on title, artist name and exact duration. Unmatched plays are dropped."""
-    plays = plays.withColumn("__wording", _wording("song", "artist"))
-    cat = _catalogue(songs)
-    cond = (plays["__wording"] == cat["__catalogue_wording"]) & (plays["length"] == cat["__duration"])
-    return plays.join(cat, cond, "inner").drop("__wording", "__catalogue_wording", "__duration")
+    plays = plays.withColumn("__recording", _recording("song", "artist", F.col("length")))
+    cat = songs.select(_recording("title", "artist_name", F.col("duration")).alias("__recording"), "song_id", "artist_id")
+    return plays.join(cat, "__recording", "inner").drop("__recording")
 
 
 def join_left_rounded(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Left join on title, artist name and both durations rounded to whole seconds
     (halves away from zero). Unmatched plays keep NULL ids; several matches repeat the play."""
-    plays = plays.withColumns({"__wording": _wording("song", "artist"), "__seconds": F.round("length", 0)})
-    cat = _catalogue(songs).withColumn("__rounded", F.round("__duration", 0))
-    cond = (plays["__wording"] == cat["__catalogue_wording"]) & (plays["__seconds"] == cat["__rounded"])
-    return plays.join(cat, cond, "left").drop("__wording", "__seconds", "__catalogue_wording", "__duration", "__rounded")
+    plays = plays.withColumn("__recording", _recording("song", "artist", F.round("length", 0)))
+    cat = songs.select(_recording("title", "artist_name", F.round("duration", 0)).alias("__recording"), "song_id", "artist_id")
+    return plays.join(cat, "__recording", "left").drop("__recording")
 
 
 def join_lookup_first(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -63,19 +53,13 @@ def join_lookup_first(plays: DataFrame, songs: DataFrame, artists: DataFrame) ->
         .groupBy("title", "name", "duration")
         .agg(F.min(F.struct("song_id", "artist_id")).alias("__pick"))
         .select(
-            F.col("title").alias("__title"),
-            F.col("name").alias("__name"),
-            F.col("duration").alias("__duration"),
+            _recording("title", "name", F.col("duration")).alias("__recording"),
             F.col("__pick.song_id").alias("song_id"),
             F.col("__pick.artist_id").alias("artist_id"),
         )
     )
-    cond = (
-        (plays["song"] == candidates["__title"])
-        & (plays["artist"] == candidates["__name"])
-        & (plays["length"] == candidates["__duration"])
-    )
-    return plays.join(candidates, cond, "left").drop("__title", "__name", "__duration")
+    plays = plays.withColumn("__recording", _recording("song", "artist", F.col("length")))
+    return plays.join(candidates, "__recording", "left").drop("__recording")
 
 
 def join_left_chain(players: DataFrame, appearances: DataFrame, game_events: DataFrame) -> DataFrame:
