@@ -46,13 +46,19 @@ def load_dimension(df: DataFrame, table: str, truncate: bool = False) -> None:
     df.write.insertInto(table, overwrite=truncate)
 
 
-def append_unseen(df: DataFrame, table: str, key: Sequence[str]) -> None:
+def append_unseen(df: DataFrame, table: str, key: Sequence[str], within: str | None = None) -> None:
     """Append only rows whose key is not already in ``table`` (reruns add nothing).
 
     The keys are compared by themselves first: whole rows move only if some are in the table and others are not.
     A row with a NULL in its key is never taken to be in the table.
+
+    ``within`` names a column of the key, such as a time, whose values in ``df`` lie close together. Only
+    stored keys from its smallest to its largest value are compared then, so that a small load into a large table stays small.
     """
-    existing = df.sparkSession.table(table).select(*key).distinct()
+    existing = df.sparkSession.table(table).select(*key)
+    if within:
+        existing = existing.where(F.col(within).between(df.agg(F.min(within)).scalar(), df.agg(F.max(within)).scalar()))
+    existing = existing.distinct()
     keys = df.select(*key).distinct().join(existing.withColumn("__stored", F.lit(True)), list(key), "left")
     unseen, seen = keys.agg(F.count_if(F.col("__stored").isNull()), F.count("__stored")).first()
     if unseen:

@@ -120,7 +120,7 @@ def run_warehouse(spark: SparkSession, song_path: str, log_path: str, location:
     if preset == "scheduled":
         fact = music.fact_songplays_scheduled(events, songs)
         # The hash songplay_id stands for these two columns, which take less space.
-        loads.append_unseen(fact, names["songplays"], ["session_id", "start_time"])
+        loads.append_unseen(fact, names["songplays"], ["session_id", "start_time"], within="start_time" if run_date else None)
         loaded = spark.table(names["songplays"]).select("start_time").distinct()
         time = loaded.select("start_time", *calendar_parts("start_time", "sun0"))
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from starforge.operators import loads, quality
@@ -66,3 +68,16 @@ def test_upsert_and_insert_if_absent_rules(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
     kept = loads.insert_if_absent(target, batch, ["k"], ["ts"])
     assert sorted(map(tuple, kept.collect())) == [(1, "a", 10), (2, "b", 10), (3, "c", 1)]
+
+
+def test_a_small_load_is_compared_with_stored_keys_of_its_own_range(spark, tmp_path):
+    table = f"unseen_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} (k INT, at INT) USING parquet LOCATION '{tmp_path}/{table}'")
+    spark.createDataFrame([(1, 1), (1, 2), (1, 3), (None, 2)], "k int, at int").write.insertInto(table)
+    batch = spark.createDataFrame([(1, 2), (2, 2), (2, 3), (None, 2)], "k int, at int")
+    loads.append_unseen(batch, table, ["k", "at"], within="at")
+    rows = sorted(((r.k or 0, r.at) for r in spark.table(table).collect()))
+    assert rows == [(0, 2), (0, 2), (1, 1), (1, 2), (1, 3), (2, 2), (2, 3)]
+    loads.append_unseen(batch.where("k = 1"), table, ["k", "at"], within="at")
+    assert spark.table(table).count() == 7
+    spark.sql(f"DROP TABLE {table}")
