@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starforge.functions.time import epoch_to_timestamp
 from starforge.models import music
 from starforge.operators import loads
+from starforge.operators.sinks import REPETITIVE_ROWS
 from starforge.plans.loads import merge_users
 from starforge.session import configure
 from starforge.specs import LOG_RECORD_SCHEMA, SONGPLAYS_HASHED, USERS
@@ -38,11 +39,12 @@ def incremental_songplays(spark: SparkSession, log_dir: str, songs: DataFrame, o
 
     The log is a file stream read with a declared schema; the song catalogue
     is a static table joined to each micro-batch. Rows go to a Parquet sink
-    whose commit log makes every batch land exactly once.
+    whose commit log makes every batch land exactly once. Its files are written
+    as ``REPETITIVE_ROWS``, which halves the room of the hash keys.
     """
     configure(spark)
     fact = music.fact_songplays_scheduled(log_stream(spark, log_dir, max_files_per_trigger), songs)
-    query = (fact.writeStream.format("parquet").option("path", out)
+    query = (fact.writeStream.format("parquet").options(**REPETITIVE_ROWS).option("path", out)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
     query.awaitTermination()

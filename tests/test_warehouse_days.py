@@ -78,3 +78,11 @@ def test_a_bucket_is_one_file(spark, tmp_path):
     write_clustered(spark.range(5000, numPartitions=6), table, f"{tmp_path}/t", ["id"], ["id"], buckets=16)
     assert len([*Path(tmp_path, "t").glob("*.parquet")]) == 16
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_streamed_songplays_are_stored_compactly(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/log_data.parquet").limit(2000).write.json(f"{tmp_path}/log")
+    songs = spark.read.parquet(f"{small_dir}/song_data.parquet")
+    songplays.incremental_songplays(spark, f"{tmp_path}/log", songs, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    stored = [*Path(tmp_path, "out").glob("*.parquet")]
+    assert stored and all(".zstd." in file.name for file in stored)
